@@ -1,0 +1,21 @@
+-- Change of each later sample's percentage from the subject's baseline mean of the same sample type.
+WITH j AS (
+  SELECT c.sample, s.subject, s.sample_type, s.time_from_treatment_start, c.population, c.count,
+         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+  FROM population_counts c
+  JOIN collected_samples s ON c.sample = s.sample
+  JOIN enrolled_subjects su ON s.subject = su.subject
+), f AS (
+  SELECT *, CASE WHEN count IS NOT NULL AND total_count > 0
+            THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END AS percentage
+  FROM j
+), b AS (
+  SELECT subject, sample_type, population,
+         CAST(sum(CAST(round(percentage * 100) AS BIGINT)) AS DOUBLE) / (count(percentage) * 100.0) AS baseline
+  FROM f WHERE time_from_treatment_start = 0 AND percentage IS NOT NULL
+  GROUP BY subject, sample_type, population
+)
+SELECT f.sample, f.subject, f.sample_type, f.time_from_treatment_start, f.population, f.percentage,
+       b.baseline, f.percentage - b.baseline AS change
+FROM f JOIN b USING (subject, sample_type, population)
+WHERE f.time_from_treatment_start > 0 AND f.percentage IS NOT NULL

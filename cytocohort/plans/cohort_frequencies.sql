@@ -1,0 +1,15 @@
+-- Frequency rows of melanoma subjects on miraclib, PBMC samples, all timepoints.
+WITH j AS (
+  SELECT c.sample, s.subject, su.condition, su.treatment, su.response, s.sample_type,
+         s.time_from_treatment_start, c.population, c.count,
+         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+  FROM population_counts c
+  JOIN collected_samples s ON c.sample = s.sample
+  JOIN enrolled_subjects su ON s.subject = su.subject
+)
+SELECT sample, subject, condition, treatment, response, sample_type, time_from_treatment_start,
+       population, count, total_count,
+       CASE WHEN count IS NOT NULL AND total_count > 0
+            THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END AS percentage
+FROM j
+WHERE condition = 'melanoma' AND treatment = 'miraclib' AND sample_type = 'PBMC'

@@ -1,0 +1,6 @@
+-- Populations present in the study cohort.
+SELECT DISTINCT c.population
+FROM population_counts c
+JOIN collected_samples s ON c.sample = s.sample
+JOIN enrolled_subjects su ON s.subject = su.subject
+WHERE su.condition = 'melanoma' AND su.treatment = 'miraclib' AND s.sample_type = 'PBMC'

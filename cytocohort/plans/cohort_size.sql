@@ -1,0 +1,6 @@
+-- Distinct subjects and samples of the study cohort among stored counts.
+SELECT CAST(count(DISTINCT s.subject) AS BIGINT) AS subjects, CAST(count(DISTINCT c.sample) AS BIGINT) AS samples
+FROM population_counts c
+JOIN collected_samples s ON c.sample = s.sample
+JOIN enrolled_subjects su ON s.subject = su.subject
+WHERE su.condition = 'melanoma' AND su.treatment = 'miraclib' AND s.sample_type = 'PBMC'

@@ -1,0 +1,7 @@
+-- Distinct samples, subjects and populations among stored counts with a stored sample and subject.
+SELECT CAST(count(DISTINCT c.sample) AS BIGINT) AS total_samples,
+       CAST(count(DISTINCT s.subject) AS BIGINT) AS total_subjects,
+       CAST(count(DISTINCT c.population) AS BIGINT) AS cell_populations
+FROM population_counts c
+JOIN collected_samples s ON c.sample = s.sample
+JOIN enrolled_subjects su ON s.subject = su.subject

@@ -1,0 +1,19 @@
+-- Mean percentage per treatment arm, response, timepoint and population in melanoma PBMC samples.
+WITH j AS (
+  SELECT su.treatment, su.response, s.time_from_treatment_start, c.population, c.count,
+         su.condition, s.sample_type,
+         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+  FROM population_counts c
+  JOIN collected_samples s ON c.sample = s.sample
+  JOIN enrolled_subjects su ON s.subject = su.subject
+), f AS (
+  SELECT *, CASE WHEN count IS NOT NULL AND total_count > 0
+            THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END AS percentage
+  FROM j
+)
+SELECT treatment, response, time_from_treatment_start, population, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(CAST(round(percentage * 100) AS BIGINT)) AS DOUBLE) / (count(*) * 100.0) AS mean_percentage
+FROM f
+WHERE condition = 'melanoma' AND sample_type = 'PBMC' AND treatment IS NOT NULL
+  AND response IN ('yes', 'no') AND time_from_treatment_start IS NOT NULL AND percentage IS NOT NULL
+GROUP BY treatment, response, time_from_treatment_start, population

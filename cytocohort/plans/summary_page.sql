@@ -1,0 +1,15 @@
+-- Rows 101 to 150 of the summary, numbered in sample, population order.
+WITH j AS (
+  SELECT c.sample, c.population, c.count,
+         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+  FROM population_counts c
+  JOIN collected_samples s ON c.sample = s.sample
+  JOIN enrolled_subjects su ON s.subject = su.subject
+), n AS (
+  SELECT CAST(row_number() OVER (ORDER BY sample COLLATE "C", population COLLATE "C") AS BIGINT) AS row_number,
+         sample, total_count, population, count,
+         CASE WHEN count IS NOT NULL AND total_count > 0
+              THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END AS percentage
+  FROM j
+)
+SELECT * FROM n WHERE row_number BETWEEN 101 AND 150
