@@ -29,9 +29,11 @@ def baseline_sample_filter(cfg: StudyConfig = DEFAULT_STUDY) -> Column:
     return cohort_sample_filter(cfg) & (F.col("time_from_treatment_start") == F.lit(cfg.baseline_time))
 
 
-def cohort_frequencies(store: Store, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+def cohort_frequencies(
+    store: Store, cfg: StudyConfig = DEFAULT_STUDY, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Frequency rows of the study cohort, all timepoints."""
-    return relative_frequencies(store, cohort_sample_filter(cfg), cohort_subject_filter(cfg))
+    return relative_frequencies(store, cohort_sample_filter(cfg), cohort_subject_filter(cfg), extra)
 
 
 def cohort_size(cohort: DataFrame) -> DataFrame:

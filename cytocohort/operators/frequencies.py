@@ -53,21 +53,23 @@ def relative_frequencies(
     store: Store,
     sample_filter: Column | None = None,
     subject_filter: Column | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Frequency rows of the stored counts whose sample and subject are stored.
 
     ``sample_filter`` and ``subject_filter`` select a cohort before the join;
-    totals still cover all populations of each kept sample.
+    totals still cover all populations of each kept sample. ``extra`` names
+    further subject columns (such as ``project``) to carry along.
     """
     attrs = sample_attributes(store, sample_filter, subject_filter)
     joined = store.counts.join(
         attrs.select(
             "sample", "subject", "condition", "treatment", "response",
-            "sample_type", "time_from_treatment_start",
+            "sample_type", "time_from_treatment_start", *extra,
         ),
         "sample",
     )
-    return with_sample_totals(joined).select(*FREQUENCY_COLUMNS)
+    return with_sample_totals(joined).select(*FREQUENCY_COLUMNS, *extra)
 
 
 def summary(frequencies: DataFrame) -> DataFrame:

@@ -1,0 +1,45 @@
+-- Median cohort percentage per population and response group.
+WITH j AS (
+  SELECT c.sample, s.subject, su.project, su.condition, su.treatment, su.response, s.sample_type,
+         s.time_from_treatment_start, c.population, c.count,
+         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+  FROM population_counts c
+  JOIN collected_samples s ON c.sample = s.sample
+  JOIN enrolled_subjects su ON s.subject = su.subject
+  WHERE su.condition = 'melanoma' AND su.treatment = 'miraclib' AND s.sample_type = 'PBMC'
+), f AS (
+  SELECT *, CASE WHEN count IS NOT NULL AND total_count > 0
+            THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END AS percentage
+  FROM j
+),
+obs AS (
+  SELECT population, percentage AS v, response AS g FROM f WHERE TRUE
+), keyset AS (
+  SELECT DISTINCT population FROM obs
+), hist AS (
+  SELECT population, v, count(*) FILTER (WHERE g = 'yes') AS a, count(*) FILTER (WHERE g = 'no') AS b
+  FROM obs WHERE v IS NOT NULL AND g IN ('yes', 'no') GROUP BY population, v
+), run AS (
+  SELECT *, coalesce(sum(b) OVER (PARTITION BY population ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below_b
+  FROM hist
+), stat AS (
+  SELECT population, CAST(sum(a) AS BIGINT) AS n1, CAST(sum(b) AS BIGINT) AS n2,
+         sum(a * (below_b + b / 2.0)) AS u,
+         sum(CAST(a + b AS DOUBLE) ^ 3 - (a + b)) AS tie
+  FROM run GROUP BY population
+), nulls AS (
+  SELECT population, count(*) FILTER (WHERE v IS NULL AND g IN ('yes', 'no')) AS nnull,
+         list_sort(list(v) FILTER (WHERE v IS NOT NULL AND g = 'yes')) AS l1,
+         list_sort(list(v) FILTER (WHERE v IS NOT NULL AND g = 'no')) AS l2
+  FROM obs GROUP BY population
+), res AS (
+  SELECT ks.*, coalesce(stat.n1, 0) AS n1, coalesce(stat.n2, 0) AS n2,
+         CASE WHEN coalesce(stat.n1, 0) > 0 AND coalesce(stat.n2, 0) > 0 THEN stat.u END AS u,
+         coalesce(stat.tie, 0) AS tie, nulls.nnull,
+         CASE WHEN len(l1) > 0 THEN (l1[(len(l1) + 1) // 2] + l1[len(l1) // 2 + 1]) / 2 END AS m1,
+         CASE WHEN len(l2) > 0 THEN (l2[(len(l2) + 1) // 2] + l2[len(l2) // 2 + 1]) / 2 END AS m2
+  FROM keyset ks LEFT JOIN stat USING (population) LEFT JOIN nulls USING (population)
+)
+SELECT population, 'yes' AS response, n1 AS n, m1 AS median FROM res
+UNION ALL
+SELECT population, 'no' AS response, n2 AS n, m2 AS median FROM res
