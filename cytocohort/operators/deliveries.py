@@ -106,14 +106,22 @@ def row_total(populations: Sequence[str] = POPULATIONS) -> Column:
     return F.when(any_present, total)
 
 
-def delivered_tables(deliveries: DataFrame, populations: Sequence[str] = POPULATIONS) -> dict[str, DataFrame]:
+def delivered_tables(
+    deliveries: DataFrame, populations: Sequence[str] = POPULATIONS, materialize: bool = False
+) -> dict[str, DataFrame]:
     """Normalised tables of the latest valid deliveries.
 
     subjects: one row per delivered subject (attributes of its latest winning
     row); samples: one row per winning sample; counts: five rows per winning
     sample; projects: the projects of the delivered subjects.
+
+    With ``materialize`` the winning rows are checkpointed to the session's
+    checkpoint folder first, so writing the four tables scans and shuffles
+    the landing rows once instead of once per table.
     """
     winners = winning_samples(valid_rows(deliveries, populations), populations)
+    if materialize:
+        winners = winners.checkpoint(eager=True)
     subjects = subject_versions(winners)
     samples = winners.select("sample", *SAMPLE_ATTRIBUTES)
     counts = unpivot_wide(winners.select("sample", *populations), ["sample"], populations)
