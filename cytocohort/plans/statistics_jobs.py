@@ -185,3 +185,47 @@ def box_outliers(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_ST
     boxes = B.box_statistics(obs, ["population", "response"], "percentage")
     out = B.box_outliers(obs, boxes, ["population", "response"], "percentage")
     return out.select("population", "response", "sample", "percentage")
+
+
+def approx_percentage_quartiles(
+    spark: SparkSession, folder: str, accuracy: int = 10000, cfg: StudyConfig = DEFAULT_STUDY
+) -> DataFrame:
+    """Approximate quartiles per population and response with a bounded rank error.
+
+    ``percentile_approx`` keeps a fixed-size quantile summary per group and
+    merges summaries map-side; with ``accuracy`` 10,000 the rank error is at
+    most n/10,000, and each returned value is one of the group's values.
+    """
+    obs = _box_observations(spark, folder, cfg)
+    q = F.percentile_approx("percentage", [0.25, 0.5, 0.75], accuracy)
+    return obs.groupBy("population", "response").agg(
+        F.count(F.lit(1)).alias("n"), q.alias("_q")
+    ).select(
+        "population", "response", "n",
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+    )
+
+
+def permutation_p_values(
+    spark: SparkSession, folder: str, permutations: int = 20000, seed: int = 0,
+    cfg: StudyConfig = DEFAULT_STUDY,
+) -> DataFrame:
+    """Permutation p-value of the difference in median percentage between
+    responders and non-responders, per population with both groups present."""
+    from ..operators.permutation import permutation_counts
+    from ..operators.ranktest import value_histogram
+
+    cohort = _cohort(spark, folder, cfg).filter(F.col("percentage").isNotNull())
+    hist = value_histogram(cohort, ["population"], "percentage", "response", cfg.first_group, cfg.second_group)
+    hist = hist.filter((F.col("a") + F.col("b")) > 0)
+    stats = compare_groups(
+        cohort, ["population"], "percentage", "response", cfg.first_group, cfg.second_group
+    ).filter((F.col("n1") > 0) & (F.col("n2") > 0))
+    counts = permutation_counts(hist, ["population"], "percentage", 100, permutations, seed=seed)
+    return stats.join(counts, "population").select(
+        "population",
+        F.col("n1").alias("n_yes"),
+        F.col("n2").alias("n_no"),
+        (F.col("median1") - F.col("median2")).alias("median_difference"),
+        (F.col("hits") / F.col("draws")).alias("p_value"),
+    )
