@@ -1,0 +1,12 @@
+-- The summary of stored counts, each row under its subject's project.
+WITH j AS (
+  SELECT su.project, c.sample, c.population, c.count,
+         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+  FROM population_counts c
+  JOIN collected_samples s ON c.sample = s.sample
+  JOIN enrolled_subjects su ON s.subject = su.subject
+)
+SELECT project, sample, total_count, population, count,
+       CASE WHEN count IS NOT NULL AND total_count > 0
+            THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END AS percentage
+FROM j
