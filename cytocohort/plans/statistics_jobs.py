@@ -229,3 +229,13 @@ def permutation_p_values(
         (F.col("median1") - F.col("median2")).alias("median_difference"),
         (F.col("hits") / F.col("draws")).alias("p_value"),
     )
+
+
+def mixed_effects_response_model(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """Responder effect on each population's percentage with a random
+    intercept per subject, fitted by REML from per-subject sums."""
+    from ..operators.mixed_model import cell_statistics, random_intercept_effect
+
+    obs = _box_observations(spark, folder, cfg)
+    cells = cell_statistics(obs, ["population"], "subject", F.col("response") == cfg.first_group, "percentage")
+    return random_intercept_effect(cells, ["population"])
