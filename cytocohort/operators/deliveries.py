@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (
@@ -63,15 +63,16 @@ def arrival_order() -> Column:
 def latest_per(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The latest row (by :func:`arrival_order`) of each non-null ``key``.
 
-    A grouped ``max_by`` is a partial aggregate: each task keeps one row per
-    key before the shuffle, so a key with many rows costs no more than one.
+    ``row_number() = 1`` over the key lets Spark plan a partial group limit
+    before the shuffle: each task keeps only its latest row per key, so a key
+    with many rows costs no more than one row per task in the exchange.
     """
-    payload = F.struct(*[F.col(c) for c in columns])
+    newest_first = Window.partitionBy(key).orderBy(F.col("received_at").desc(), F.col("delivery_id").desc())
     return (
         df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(payload, arrival_order()).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+        .select(*columns, F.row_number().over(newest_first).alias("_rank"))
+        .filter(F.col("_rank") == 1)
+        .select(*columns)
     )
 
 
@@ -106,22 +107,13 @@ def row_total(populations: Sequence[str] = POPULATIONS) -> Column:
     return F.when(any_present, total)
 
 
-def delivered_tables(
-    deliveries: DataFrame, populations: Sequence[str] = POPULATIONS, materialize: bool = False
-) -> dict[str, DataFrame]:
-    """Normalised tables of the latest valid deliveries.
+def tables_from_winners(winners: DataFrame, populations: Sequence[str] = POPULATIONS) -> dict[str, DataFrame]:
+    """Normalised tables of winning delivery rows (one row per sample).
 
     subjects: one row per delivered subject (attributes of its latest winning
     row); samples: one row per winning sample; counts: five rows per winning
     sample; projects: the projects of the delivered subjects.
-
-    With ``materialize`` the winning rows are checkpointed to the session's
-    checkpoint folder first, so writing the four tables scans and shuffles
-    the landing rows once instead of once per table.
     """
-    winners = winning_samples(valid_rows(deliveries, populations), populations)
-    if materialize:
-        winners = winners.checkpoint(eager=True)
     subjects = subject_versions(winners)
     samples = winners.select("sample", *SAMPLE_ATTRIBUTES)
     counts = unpivot_wide(winners.select("sample", *populations), ["sample"], populations)
@@ -129,6 +121,11 @@ def delivered_tables(
     return {"projects": projects, "subjects": subjects, "samples": samples, "counts": counts}
 
 
+def delivered_tables(deliveries: DataFrame, populations: Sequence[str] = POPULATIONS) -> dict[str, DataFrame]:
+    """Normalised tables of the latest valid deliveries (lazy)."""
+    return tables_from_winners(winning_samples(valid_rows(deliveries, populations), populations), populations)
+
+
 def quarantine(deliveries: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """Invalid rows, one per delivery_id, with the rules each breaks."""
     bad = deliveries.filter(is_invalid(populations))

@@ -46,11 +46,13 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     the written counts with their sample's subject and project.
     """
     deliveries = read_deliveries(spark, folder)
-    tables = D.delivered_tables(deliveries, materialize=True)
-    tables["quarantine"] = D.quarantine(deliveries)
     wh = _warehouse(spark, "ingest_deliveries", folder)
-    version = wh.publish(tables)
-    return D.store_counts_view(wh.tables(TABLES, version))
+    version = wh.next_version()
+    winners = wh.write(version, "latest_deliveries", D.winning_samples(D.valid_rows(deliveries)))
+    written = {name: wh.write(version, name, df) for name, df in D.tables_from_winners(winners).items()}
+    wh.write(version, "quarantine", D.quarantine(deliveries))
+    wh.commit(version, [*written, "latest_deliveries", "quarantine"])
+    return D.store_counts_view(written)
 
 
 # Checks of the all-or-nothing load, in the order they decide.
@@ -130,11 +132,14 @@ def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     merging the same deliveries again, or after a restart, writes the same
     tables.
     """
-    delivered = D.delivered_tables(read_deliveries(spark, folder), materialize=True)
-    merged = D.merge_into(_stored_tables(spark, folder), delivered)
+    deliveries = read_deliveries(spark, folder)
     wh = _warehouse(spark, "merge_deliveries", folder)
-    version = wh.publish(merged)
-    return D.store_counts_view(wh.tables(TABLES, version))
+    version = wh.next_version()
+    winners = wh.write(version, "latest_deliveries", D.winning_samples(D.valid_rows(deliveries)))
+    merged = D.merge_into(_stored_tables(spark, folder), D.tables_from_winners(winners))
+    written = {name: wh.write(version, name, df) for name, df in merged.items()}
+    wh.commit(version, [*written, "latest_deliveries"])
+    return D.store_counts_view(written)
 
 
 def warehouse_as_of(spark: SparkSession, folder: str, instant: dt.datetime = AS_OF_DEFAULT) -> DataFrame:

@@ -38,17 +38,31 @@ class Warehouse:
             return None
         return None if row is None or row[0] is None else int(row[0])
 
-    def publish(self, tables: dict[str, DataFrame]) -> int:
-        """Write all tables as one new version and commit it; returns it."""
-        version = (self.current_version() or 0) + 1
-        folder = self._version_folder(version)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    def next_version(self) -> int:
+        return (self.current_version() or 0) + 1
+
+    def write(self, version: int, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of an uncommitted version and return it read back,
+        so later tables of the same version build on the written rows instead
+        of recomputing them."""
+        path = f"{self._version_folder(version)}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self, version: int, names) -> None:
+        """Make a fully written version the current one."""
         marker = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(sorted(tables)))],
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(sorted(names)))],
             "version bigint, committed_at timestamp, tables string",
         )
         marker.coalesce(1).write.mode("append").parquet(self._log)
+
+    def publish(self, tables: dict[str, DataFrame]) -> int:
+        """Write all tables as one new version and commit it; returns it."""
+        version = self.next_version()
+        for name, df in tables.items():
+            self.write(version, name, df)
+        self.commit(version, tables)
         return version
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
