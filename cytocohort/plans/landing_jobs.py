@@ -100,14 +100,15 @@ def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Landed projects missing from the catalogue and assessed subjects known nowhere.
 
-    The catalogue has a fixed, small size, so its anti-join is broadcast;
-    the subject anti-joins are shuffle joins because both sides grow.
+    No join is forced to broadcast: adaptive execution broadcasts the
+    catalogue side once its measured size is under the threshold and keeps a
+    shuffle join otherwise.
     """
     df = read_deliveries(spark, folder)
     catalogue = read_projects(spark, folder).select("project")
     projects = (
         df.filter(F.col("project").isNotNull())
-        .join(F.broadcast(catalogue), "project", "left_anti")
+        .join(catalogue, "project", "left_anti")
         .groupBy("project")
         .agg(F.count_distinct("delivery_id").alias("rows"))
         .select(F.lit("delivery_project").alias("link"), F.col("project").alias("key_value"), "rows")
@@ -132,9 +133,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     df = read_deliveries(spark, folder)
     catalogue = read_projects(spark, folder).select(F.col("project").alias("known_project"))
     rules = D.load_rules()
-    flagged = df.join(
-        F.broadcast(catalogue), df["project"] == catalogue["known_project"], "left"
-    ).select(
+    flagged = df.join(catalogue, df["project"] == catalogue["known_project"], "left").select(
         "delivery_id",
         *[pred.cast("int").alias(name) for name, pred in rules],
         (F.col("project").isNotNull() & F.col("known_project").isNull()).cast("int").alias("unknown_project"),
