@@ -7,13 +7,14 @@ Parquet scans as pushed filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_STUDY, POPULATIONS, StudyConfig
 from ..functions.rounding import exact_mean_of_percentages
 from ..operators import cohorts as C
 from ..operators import frequencies as FQ
+from ..operators.paging import numbered_page
 from ..sources.tables import read_projects, read_store
 
 
@@ -33,22 +34,8 @@ def summary_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFra
 
 
 def summary_page(spark: SparkSession, folder: str, page: int = 3, page_size: int = 50) -> DataFrame:
-    """One numbered page of the summary in sample, population order.
-
-    ``offset``/``limit`` over a global sort: Spark keeps only a bounded
-    top-k per partition, so no task holds more than ``page * page_size`` rows.
-    The numbering is applied to that bounded page only.
-    """
-    first = (page - 1) * page_size
-    rows = summary_table(spark, folder).orderBy("sample", "population").offset(first).limit(page_size)
-    numbered = rows.withColumn(
-        "row_number",
-        F.row_number().over(Window.orderBy("sample", "population")) + F.lit(first),
-    )
-    return numbered.select(
-        F.col("row_number").cast("bigint").alias("row_number"),
-        "sample", "total_count", "population", "count", "percentage",
-    )
+    """One numbered page of the summary in sample, population order."""
+    return numbered_page(summary_table(spark, folder), ["sample", "population"], page, page_size)
 
 
 def overview_metrics(spark: SparkSession, folder: str) -> DataFrame:

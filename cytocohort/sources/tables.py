@@ -65,3 +65,16 @@ def read_assessments(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_drops")
+
+
+TABLE_NAMES = (
+    "trial_projects", "enrolled_subjects", "collected_samples", "population_counts",
+    "count_deliveries", "response_assessments", "csv_drops",
+)
+
+
+def register_views(spark: SparkSession, folder: str, names=TABLE_NAMES) -> list[str]:
+    """Register the study tables as temporary views for ``spark.sql`` users."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return list(names)
