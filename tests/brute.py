@@ -1,5 +1,5 @@
-"""Brute-force reference statistics for small inputs, written from the
-textbook definitions (pair counting, subset enumeration)."""
+"""Brute-force statistics for small inputs, written from the textbook
+definitions (pair counting, subset enumeration)."""
 
 from __future__ import annotations
 
