@@ -31,7 +31,7 @@ from ..sources.tables import read_deliveries, read_store, table_path
 from ..sources.warehouse import Warehouse
 
 TABLES = ("projects", "subjects", "samples", "counts")
-AS_OF_DEFAULT = dt.datetime(2025, 1, 1)
+AS_OF_DEFAULT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _warehouse(spark: SparkSession, job: str, folder: str) -> Warehouse:
@@ -143,9 +143,12 @@ def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_as_of(spark: SparkSession, folder: str, instant: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
-    """The stored counts as they stood at ``instant`` (UTC): only deliveries
-    received strictly before it are merged."""
-    deliveries = read_deliveries(spark, folder).filter(F.col("received_at") < F.lit(instant))
+    """The stored counts as they stood at ``instant``: only deliveries
+    received strictly before it are merged. A naive ``instant`` is UTC."""
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    cutoff = F.timestamp_micros(F.lit(int(instant.timestamp() * 1_000_000)))
+    deliveries = read_deliveries(spark, folder).filter(F.col("received_at") < cutoff)
     merged = D.merge_into(_stored_tables(spark, folder), D.delivered_tables(deliveries))
     return D.store_counts_view(merged)
 

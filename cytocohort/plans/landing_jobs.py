@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import IDENTIFIER_COLUMNS, MANDATORY_COLUMNS, POPULATIONS, RESPONSES, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
+from ..functions.calendar import seconds_between
 from ..operators import deliveries as D
 from ..sources.tables import read_assessments, read_deliveries, read_projects, read_store
 
@@ -19,7 +20,7 @@ LATE_AFTER_SECONDS = 30 * 24 * 3600
 
 
 def _lag_seconds() -> F.Column:
-    return F.unix_timestamp("received_at") - F.unix_timestamp("collected_at")
+    return seconds_between("received_at", "collected_at")
 
 
 def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:

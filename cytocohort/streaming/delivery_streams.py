@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DELIVERY_SCHEMA, POPULATIONS, SUBJECT_ATTRIBUTES
+from ..functions.calendar import seconds_between, utc_date, utc_hour, utc_month
 from ..operators import deliveries as D
 from . import log_sink
 
@@ -61,7 +62,7 @@ def _counter(
 
 def delivery_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Running rows and distinct samples per project and UTC arrival day."""
-    day = F.to_date("received_at").alias("received_day")
+    day = utc_date("received_at").alias("received_day")
     rows = _counter(
         spark, landing_stream(spark, landing_dir), [F.col("project"), day],
         [F.count(F.lit(1)).alias("rows")], state_dir, "rows",
@@ -69,7 +70,7 @@ def delivery_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> Da
     sample_stream = (
         landing_stream(spark, landing_dir)
         .filter(F.col("sample").isNotNull())
-        .select("project", F.to_date("received_at").alias("received_day"), "sample")
+        .select("project", utc_date("received_at").alias("received_day"), "sample")
         .dropDuplicates(["project", "received_day", "sample"])
     )
     samples = _counter(
@@ -95,7 +96,7 @@ def quality_counters(spark: SparkSession, landing_dir: str, state_dir: str) -> D
         F.when(F.col("response").isNotNull() & ~F.col("response").isin("yes", "no"), F.lit("bad_response")),
     )
     broken = landing_stream(spark, landing_dir).select(
-        F.date_trunc("hour", "received_at").alias("received_hour"),
+        utc_hour("received_at").alias("received_hour"),
         F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"),
     )
     out = _counter(
@@ -107,10 +108,10 @@ def quality_counters(spark: SparkSession, landing_dir: str, state_dir: str) -> D
 
 def late_rows(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Per project and arrival month: rows, rows later than 30 days, largest lag."""
-    lag = F.unix_timestamp("received_at") - F.unix_timestamp("collected_at")
+    lag = seconds_between("received_at", "collected_at")
     rows = landing_stream(spark, landing_dir).select(
         "project",
-        F.trunc(F.to_date("received_at"), "month").alias("received_month"),
+        utc_month("received_at").alias("received_month"),
         (lag > LATE_AFTER_SECONDS).cast("int").alias("late"),
         F.floor(lag / 86400).cast("bigint").alias("lag_days"),
     )
