@@ -271,3 +271,33 @@ def approx_distinct_subjects(spark: SparkSession, folder: str, lg_config_k: int
     return df.groupBy("project").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("subject", lg_config_k)).cast("double").alias("subjects_estimate")
     )
+
+
+def delivery_latency_by_site(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Arrival lag per sending site and UTC arrival month: rows, late rows
+    (over 30 days), and the median and 90th percentile lag in days.
+
+    The site is the ``site-…`` folder of the delivered file's path. Copies
+    of a delivery count once. Percentiles come from a fixed-size quantile
+    summary per group (rank error at most n/accuracy), merged map-side.
+    """
+    from ..functions.calendar import utc_month
+
+    df = D.one_per_delivery(
+        read_deliveries(spark, folder).select("delivery_id", "batch_file", "received_at", "collected_at")
+    )
+    lag_days = _lag_seconds() / 86400.0
+    rows = df.select(
+        F.regexp_extract("batch_file", r"(site-[^/]+)", 1).alias("site"),
+        utc_month("received_at").alias("received_month"),
+        lag_days.alias("lag_days"),
+    ).withColumn("site", F.when(F.col("site") != "", F.col("site")))
+    q = F.percentile_approx("lag_days", [0.5, 0.9], accuracy)
+    return rows.groupBy("site", "received_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("lag_days") > LATE_AFTER_SECONDS / 86400.0).alias("late_rows"),
+        q.alias("_q"),
+    ).select(
+        "site", "received_month", "rows", "late_rows",
+        F.col("_q")[0].alias("median_lag_days"), F.col("_q")[1].alias("p90_lag_days"),
+    )

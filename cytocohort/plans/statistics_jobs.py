@@ -10,7 +10,7 @@ unbounded; it therefore cuts the running sums into buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_STUDY, StudyConfig
@@ -239,3 +239,40 @@ def mixed_effects_response_model(spark: SparkSession, folder: str, cfg: StudyCon
     obs = _box_observations(spark, folder, cfg)
     cells = cell_statistics(obs, ["population"], "subject", F.col("response") == cfg.first_group, "percentage")
     return random_intercept_effect(cells, ["population"])
+
+
+def population_shift_by_arm(
+    spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY,
+    arms: tuple[str, str] = ("miraclib", "phauximab"),
+) -> DataFrame:
+    """Change of each population's percentage from the subject's baseline,
+    compared between two treatment arms per later timepoint (rank test).
+
+    Baseline: the mean of the subject's non-null day-0 percentages of the
+    same sample type. Changes are exact decimals, so equal changes tie; they
+    are not bounded to a fixed set of values, so the running sums of the
+    rank test are bucketed by whole percent.
+    """
+    store = read_store(spark, folder)
+    freq = FQ.relative_frequencies(
+        store, C.cohort_sample_filter(cfg),
+        (F.col("condition") == cfg.condition) & F.col("treatment").isin(*arms),
+    ).filter(F.col("percentage").isNotNull() & F.col("time_from_treatment_start").isNotNull())
+    pct = F.col("percentage").cast("decimal(7,2)")
+    per_subject = Window.partitionBy("subject", "sample_type", "population")
+    baseline = F.avg(F.when(F.col("time_from_treatment_start") == cfg.baseline_time, pct)).over(per_subject)
+    changes = (
+        freq.select("subject", "sample_type", "population", "treatment", "time_from_treatment_start",
+                    (pct - baseline).alias("change"))
+        .filter((F.col("time_from_treatment_start") > cfg.baseline_time) & F.col("change").isNotNull())
+    )
+    stats = compare_groups(
+        changes, ["time_from_treatment_start", "population"], "change", "treatment", arms[0], arms[1],
+        bucket=F.floor(F.col("change")),
+    )
+    return stats.select(
+        "time_from_treatment_start", "population",
+        F.col("n1").alias(f"n_{arms[0]}"), F.col("n2").alias(f"n_{arms[1]}"), "u", "p_value",
+        F.col("median1").cast("double").alias(f"{arms[0]}_median_change"),
+        F.col("median2").cast("double").alias(f"{arms[1]}_median_change"),
+    )
