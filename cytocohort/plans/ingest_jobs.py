@@ -49,7 +49,9 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "ingest_deliveries", folder)
     version = wh.next_version()
     winners = wh.write(version, "latest_deliveries", D.winning_samples(D.valid_rows(deliveries)))
-    written = {name: wh.write(version, name, df) for name, df in D.tables_from_winners(winners).items()}
+    tables = D.tables_from_winners(winners)
+    written = {name: wh.write(version, name, tables[name]) for name in ("subjects", "samples", "counts")}
+    written["projects"] = wh.write(version, "projects", written["subjects"].select("project").distinct())
     wh.write(version, "quarantine", D.quarantine(deliveries))
     wh.commit(version, [*written, "latest_deliveries", "quarantine"])
     return D.store_counts_view(written)
@@ -137,7 +139,8 @@ def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     version = wh.next_version()
     winners = wh.write(version, "latest_deliveries", D.winning_samples(D.valid_rows(deliveries)))
     merged = D.merge_into(_stored_tables(spark, folder), D.tables_from_winners(winners))
-    written = {name: wh.write(version, name, df) for name, df in merged.items()}
+    written = {name: wh.write(version, name, merged[name]) for name in ("subjects", "samples", "counts")}
+    written["projects"] = wh.write(version, "projects", written["subjects"].select("project").distinct())
     wh.commit(version, [*written, "latest_deliveries"])
     return D.store_counts_view(written)
 
