@@ -38,16 +38,28 @@ def _median_twice(counts: np.ndarray, units: np.ndarray, n: int) -> np.ndarray:
     return units[lo] + units[hi]
 
 
+COUNT_METHOD_LIMIT = 5_000_000
+
+
 def exceedances(
     units: np.ndarray, counts: np.ndarray, n_first: int, observed_twice: int, draws: int, seed: int
 ) -> int:
     """How many of ``draws`` relabellings give |2·median1 − 2·median2| ≥ the
-    observed value. ``units`` are the distinct values in integer units."""
+    observed value. ``units`` are the distinct values in integer units.
+
+    The smaller group is drawn and the other is its complement. numpy's
+    counting sampler is fastest while the pooled size is moderate (its memory
+    grows with it); beyond that the per-value marginal sampler is used.
+    """
     rng = np.random.default_rng(seed)
+    counts = counts.astype(np.int64)
     n_total = int(counts.sum())
     n_second = n_total - n_first
-    first = rng.multivariate_hypergeometric(counts.astype(np.int64), n_first, size=draws)
-    second = counts[None, :] - first
+    n_drawn = min(n_first, n_second)
+    method = "count" if n_total <= COUNT_METHOD_LIMIT else "marginals"
+    drawn = rng.multivariate_hypergeometric(counts, n_drawn, size=draws, method=method)
+    rest = counts[None, :] - drawn
+    first, second = (drawn, rest) if n_drawn == n_first else (rest, drawn)
     m1 = _median_twice(first, units, n_first)
     m2 = _median_twice(second, units, n_second)
     return int((np.abs(m1 - m2) >= observed_twice).sum())
