@@ -14,16 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import (
-    MANDATORY_COLUMNS,
-    POPULATIONS,
-    RESPONSES,
-    SAMPLE_ATTRIBUTES,
-    SUBJECT_ATTRIBUTES,
-)
-
-# Load rules of a landed row, in reporting order: (rule, violation predicate).
+from ..config import POPULATIONS, RESPONSES, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
+
+
 def load_rules(populations: Sequence[str] = POPULATIONS) -> list[tuple[str, Column]]:
+    """Load rules of a landed row in reporting order: (rule, violation predicate)."""
     negative = F.lit(False)
     for p in populations:
         negative = negative | F.coalesce(F.col(p) < 0, F.lit(False))

@@ -21,11 +21,6 @@ from ..operators import frequencies as FQ
 from ..operators.ranktest import compare_groups
 from ..sources.tables import read_store
 
-STATISTICS_COLUMNS = (
-    "population", "statistic", "p_value", "responders_median", "non_responders_median", "significant",
-)
-
-
 def _cohort(spark: SparkSession, folder: str, cfg: StudyConfig, extra: tuple[str, ...] = ()) -> DataFrame:
     return C.cohort_frequencies(read_store(spark, folder), cfg, extra)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytocohort.functions.rank_test import mann_whitney_p
-from cytocohort.functions.rounding import round_half_even_scaled, round_half_up_quotient, share_percent
+from cytocohort.functions.rounding import round_half_even_scaled, round_half_up_quotient
 from cytocohort.operators.frequencies import with_sample_totals
 
 
