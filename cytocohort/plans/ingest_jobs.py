@@ -38,15 +38,18 @@ def _warehouse(spark: SparkSession, job: str, folder: str) -> Warehouse:
     return Warehouse(spark, job_folder(spark, job, table_path(folder, "count_deliveries")))
 
 
-def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_deliveries(spark: SparkSession, folder: str, if_missing: bool = False) -> DataFrame:
     """Load the latest valid deliveries into fresh normalised tables.
 
     Writes the four tables and a quarantine of invalid rows (one row per
     delivery with the rules it breaks) as one committed version, then returns
-    the written counts with their sample's subject and project.
+    the written counts with their sample's subject and project. With
+    ``if_missing`` an existing committed load is returned as it is.
     """
     deliveries = read_deliveries(spark, folder)
     wh = _warehouse(spark, "ingest_deliveries", folder)
+    if if_missing and wh.current_version() is not None:
+        return D.store_counts_view(wh.tables(TABLES))
     version = wh.next_version()
     winners = wh.write(version, "latest_deliveries", D.winning_samples(D.valid_rows(deliveries)))
     tables = D.tables_from_winners(winners)

@@ -83,3 +83,13 @@ def test_as_of_uses_only_earlier_deliveries(spark, small):
     early = I.warehouse_as_of(spark, small, dt.datetime(2024, 1, 1))
     stored = spark.read.parquet(small + "/population_counts.parquet")
     assert early.count() == stored.count()
+
+
+def test_if_missing_reuses_the_committed_load(spark, tiny):
+    from cytocohort.plans.ingest_jobs import _warehouse
+
+    I.ingest_deliveries(spark, tiny)
+    version = _warehouse(spark, "ingest_deliveries", tiny).current_version()
+    again = I.ingest_deliveries(spark, tiny, if_missing=True)
+    assert _warehouse(spark, "ingest_deliveries", tiny).current_version() == version
+    assert again.count() == I.ingest_deliveries(spark, tiny).count()
