@@ -8,6 +8,7 @@ the folder named by ``spark.checkpoint.dir``; this module only reads it.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # a single-machine session without the setting: everything runs on
+        # this machine, so a private scratch folder is shared by definition
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cytocohort-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
