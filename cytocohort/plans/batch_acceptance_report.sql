@@ -6,7 +6,7 @@ WITH r AS (
                     OR (response IS NOT NULL AND response NOT IN ('yes', 'no')) THEN 1 ELSE 0 END) AS invalid
   FROM count_deliveries GROUP BY batch_file, delivery_id
 )
-SELECT batch_file, max(received_at) AS received_at, CAST(count(*) AS BIGINT) AS rows,
+SELECT batch_file, timezone('UTC', max(received_at)) AS received_at, CAST(count(*) AS BIGINT) AS rows,
        CAST(sum(invalid) AS BIGINT) AS invalid_rows, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
        sum(invalid) = 0 AS clean
 FROM r GROUP BY batch_file

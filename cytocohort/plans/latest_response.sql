@@ -8,6 +8,6 @@ WITH v AS (
 ), last AS (
   SELECT subject, max(assessed_at) AS assessed_at FROM i GROUP BY subject
 )
-SELECT last.subject, last.assessed_at, i.value AS response,
+SELECT last.subject, timezone('UTC', last.assessed_at) AS assessed_at, i.value AS response,
        (SELECT CAST(count(DISTINCT assessment_id) AS BIGINT) FROM v WHERE v.subject = last.subject) AS assessments
 FROM last JOIN i ON i.subject = last.subject AND i.assessed_at = last.assessed_at

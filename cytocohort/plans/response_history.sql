@@ -9,6 +9,6 @@ WITH v AS (
 ), starts AS (
   SELECT subject, value, assessed_at FROM s WHERE prev IS NULL OR prev <> value
 )
-SELECT subject, value AS response, assessed_at AS valid_from,
-       lead(assessed_at) OVER (PARTITION BY subject ORDER BY assessed_at) AS valid_to
+SELECT subject, value AS response, timezone('UTC', assessed_at) AS valid_from,
+       timezone('UTC', lead(assessed_at) OVER (PARTITION BY subject ORDER BY assessed_at)) AS valid_to
 FROM starts
