@@ -41,3 +41,16 @@ def test_restart_after_partial_landing(spark, small, scratch):
     assert_matches_sql(S.late_rows(spark, landing, state), small, LATE_SQL)
     # a rerun with nothing new changes nothing
     assert_matches_sql(S.late_rows(spark, landing, state), small, LATE_SQL)
+
+
+def test_copies_landing_in_later_files_count_once(spark, small, scratch):
+    landing = scratch + "/landing"
+    state = scratch + "/state"
+    _land(spark, small, landing, later_half=False)
+    _land(spark, small, landing, later_half=True)
+    first = sorted(map(tuple, S.quality_counters(spark, landing, state).collect()))
+    # the same deliveries land again in new files
+    _land(spark, small, landing, later_half=True)
+    again = sorted(map(tuple, S.quality_counters(spark, landing, state).collect()))
+    assert again == first
+    assert_matches_sql(S.ingested_counts(spark, landing, state), small, reference_sql("ingest_deliveries"))
