@@ -56,8 +56,10 @@ def _counter(
     _run(grouped, log_sink.batch_writer(f"{path}/log"), f"{path}/checkpoint", "update")
     key_names, values = grouped.columns[: len(keys)], grouped.columns[len(keys):]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in grouped.schema.fields)
-    log = log_sink.read_log(spark, f"{path}/log", schema)
-    return log_sink.latest_by_key(log, key_names, values)
+    state = log_sink.compacted(
+        spark, path, schema, lambda rows: log_sink.latest_by_key(rows, key_names, values)
+    )
+    return state.drop("batch_id")
 
 
 def delivery_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
@@ -140,23 +142,28 @@ def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str) -> dict
     """Stream landed rows into a log of winning deliveries and a quarantine.
 
     Each micro-batch logs its own latest valid row per sample and its invalid
-    rows. The current store is the latest logged winner of each sample
-    (``max_by`` on arrival order), which is independent of how arrivals were
-    cut into batches. Returns the current subjects, samples and counts.
+    rows. The current store is the latest logged winner of each sample (by
+    arrival, then delivery id), which is independent of how arrivals were cut
+    into batches; it is kept as committed snapshots, each folding the batches
+    logged since the previous one. Returns the current subjects, samples and
+    counts.
     """
     stream = landing_stream(spark, landing_dir)
     path = f"{state_dir}/ingest"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log_sink.batch_writer(f"{path}/winners", _batch_winners)(batch, batch_id)
-        log_sink.batch_writer(f"{path}/quarantine", D.quarantine)(batch, batch_id)
+        log_sink.batch_writer(f"{path}/winners/log", _batch_winners)(batch, batch_id)
+        log_sink.batch_writer(f"{path}/quarantine/log", D.quarantine)(batch, batch_id)
 
     _run(stream, sink, f"{path}/checkpoint", "append")
     schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in DELIVERY_SCHEMA.fields if f.name in WINNER_COLUMNS
     )
-    logged = log_sink.read_log(spark, f"{path}/winners", schema)
-    winners = D.latest_per(logged, "sample", WINNER_COLUMNS)
+    state = log_sink.compacted(
+        spark, f"{path}/winners", schema,
+        lambda rows: D.latest_per(rows, "sample", [*WINNER_COLUMNS, "batch_id"]),
+    )
+    winners = state.select(*WINNER_COLUMNS)
     subjects = D.subject_versions(winners)
     return {
         "winners": winners,
