@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import POPULATIONS, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES, WIDE_COLUMNS
@@ -170,21 +170,51 @@ def touched_frequencies(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def incremental_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+FREQUENCY_LOG_SCHEMA = "sample string, population string, count bigint, total_count bigint, percentage double"
+
+
+def _latest_batch_per_sample(rows: DataFrame) -> DataFrame:
+    """Rows of each sample from the latest batch that touched it (all five)."""
+    newest = F.max("batch_id").over(Window.partitionBy("sample"))
+    return rows.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")
+
+
+def incremental_frequencies(spark: SparkSession, folder: str, compact_every: int = 8) -> DataFrame:
     """Recompute percentages only for the samples the deliveries touch.
 
-    The stored frequency table keeps every untouched sample's rows; the
-    touched samples' rows are replaced by those of their winning delivery.
-    Returns the recomputed rows.
+    The stored frequency table starts from the stored counts. Each run
+    appends the touched samples' recomputed rows as a new batch of a log, so
+    a run writes only those rows; the current table keeps, per sample, the
+    rows of the latest batch that touched it. Every ``compact_every`` runs
+    the current table is written out as a snapshot so reading it stays
+    proportional to the table. Returns the recomputed rows.
     """
+    from ..streaming import log_sink
+
     fresh = touched_frequencies(read_deliveries(spark, folder))
-    wh = _warehouse(spark, "incremental_frequencies", folder)
-    if wh.current_version() is None:
-        base = stored_summary(read_store(spark, folder)).select(
-            "sample", "population", "count", "total_count", "percentage"
-        )
-    else:
-        base = wh.read("frequencies")
-    kept = base.join(fresh.select("sample").distinct(), "sample", "left_anti")
-    version = wh.publish({"frequencies": kept.unionByName(fresh), "touched": fresh})
-    return wh.read("touched", version)
+    path = job_folder(spark, "incremental_frequencies", table_path(folder, "count_deliveries"))
+    batch_id = log_sink.next_batch_id(spark, path, FREQUENCY_LOG_SCHEMA)
+    log_sink.batch_writer(f"{path}/log")(fresh, batch_id)
+    initial = stored_summary(read_store(spark, folder)).select(
+        "sample", "population", "count", "total_count", "percentage", F.lit(-1).cast("bigint").alias("batch_id")
+    )
+    log_sink.compacted(
+        spark, path, FREQUENCY_LOG_SCHEMA, _latest_batch_per_sample, every=compact_every, initial=initial
+    )
+    return log_sink.read_log(spark, f"{path}/log", FREQUENCY_LOG_SCHEMA).filter(
+        F.col("batch_id") == batch_id
+    ).drop("batch_id")
+
+
+def current_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored frequency table as maintained by :func:`incremental_frequencies`."""
+    from ..streaming import log_sink
+
+    path = job_folder(spark, "incremental_frequencies", table_path(folder, "count_deliveries"))
+    initial = stored_summary(read_store(spark, folder)).select(
+        "sample", "population", "count", "total_count", "percentage", F.lit(-1).cast("bigint").alias("batch_id")
+    )
+    state = log_sink.compacted(
+        spark, path, FREQUENCY_LOG_SCHEMA, _latest_batch_per_sample, every=10**9, initial=initial
+    )
+    return state.drop("batch_id")

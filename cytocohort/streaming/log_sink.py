@@ -62,27 +62,46 @@ def latest_by_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 
 
 def compacted(
-    spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    every: int = 1,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """The reduced state of the log under ``path/log`` (with ``batch_id``).
 
     ``reduce`` maps logged rows (with ``batch_id``) to the state with the same
     columns and must be idempotent: reducing a state together with newer rows
-    gives the state of all rows.
+    gives the state of all rows. A new snapshot is published once at least
+    ``every`` batches were logged since the last one; otherwise the state is
+    reduced on read. ``initial`` seeds the state before the first snapshot.
     """
     snapshots = Warehouse(spark, f"{path}/snapshots")
     version = snapshots.current_version()
     if version is None:
-        state = spark.createDataFrame([], f"{schema}, batch_id bigint")
+        state = initial if initial is not None else spark.createDataFrame([], f"{schema}, batch_id bigint")
         upto = -1
     else:
         state = snapshots.read("rows", version)
         upto = int(snapshots.read("upto", version).first()["upto"])
     newer = read_log(spark, f"{path}/log", schema).filter(F.col("batch_id") > upto)
-    top = newer.agg(F.max("batch_id")).first()[0]
+    seen = newer.agg(F.max("batch_id"), F.count_distinct("batch_id")).first()
+    top, batches = seen[0], seen[1]
     if top is None:
-        return state
+        return state if version is not None or initial is None else reduce(state)
     merged = reduce(state.unionByName(newer))
+    if batches < every:
+        return merged
     marker = spark.createDataFrame([(int(top),)], "upto bigint")
     new_version = snapshots.publish({"rows": merged, "upto": marker})
     return snapshots.read("rows", new_version)
+
+
+def next_batch_id(spark: SparkSession, path: str, schema: str) -> int:
+    """One more than the highest batch id logged under ``path/log`` and its snapshots."""
+    snapshots = Warehouse(spark, f"{path}/snapshots")
+    version = snapshots.current_version()
+    upto = -1 if version is None else int(snapshots.read("upto", version).first()["upto"])
+    top = read_log(spark, f"{path}/log", schema).agg(F.max("batch_id")).first()[0]
+    return max(upto, -1 if top is None else int(top)) + 1
