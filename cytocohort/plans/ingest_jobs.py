@@ -98,16 +98,22 @@ def strict_check_counts(wide: DataFrame) -> DataFrame:
     )
 
 
-def strict_load(spark: SparkSession, wide: DataFrame, warehouse: Warehouse) -> DataFrame:
+def strict_load(
+    spark: SparkSession, wide: DataFrame, warehouse: Warehouse, raise_on_reject: bool = False
+) -> DataFrame:
     """Validate all rows of a wide input, then replace the four tables or reject.
 
     Validation sends only one count per check to the driver. When a check
-    fails nothing is written, so the previous tables stay current.
+    fails nothing is written, so the previous tables stay current; with
+    ``raise_on_reject`` the rejection is raised as a ``ValueError`` naming the
+    rule and column.
     """
     counts = {(r["rule"], r["column"]): r["violations"] for r in strict_check_counts(wide).collect()}
     failed = next((check for check in STRICT_CHECKS if counts.get(check, 0) > 0), None)
     schema = "outcome string, rule string, column string"
     if failed is not None:
+        if raise_on_reject:
+            raise ValueError(f"load rejected: {failed[0]} in column {failed[1]}")
         return spark.createDataFrame([("rejected", failed[0], failed[1])], schema)
     tables = {
         "projects": wide.select("project").distinct(),

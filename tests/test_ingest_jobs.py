@@ -110,3 +110,9 @@ def test_incremental_run_replaces_only_touched_samples(spark, small):
     WHERE sample NOT IN (SELECT sample FROM touched)
     """
     assert_matches_sql(I.current_frequencies(spark, small), small, expected)
+
+
+def test_strict_load_can_raise(spark, scratch):
+    rows = GOOD + [(None,) + GOOD[0][1:]]
+    with pytest.raises(ValueError, match="null_identifier in column project"):
+        I.strict_load(spark, _wide(spark, rows), Warehouse(spark, scratch + "/w"), raise_on_reject=True)
