@@ -71,19 +71,25 @@ def _in_cohort(r, idx):
     return (r[idx["condition"]], r[idx["treatment"]], r[idx["sample_type"]]) == ("melanoma", "miraclib", "PBMC")
 
 
-def test_by_timepoint_matches_brute_force(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_by_timepoint_matches_brute_force(spark, which, request):
+    small = request.getfixturevalue(which)
     keys = ["time_from_treatment_start", "population"]
     groups = _brute(small, keys, lambda r, i: _in_cohort(r, i) and r[i["time_from_treatment_start"]] is not None)
     _check(S.response_statistics_by_timepoint(spark, small), keys, groups, True)
 
 
-def test_by_project_matches_brute_force(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_by_project_matches_brute_force(spark, which, request):
+    small = request.getfixturevalue(which)
     keys = ["project", "population"]
     groups = _brute(small, keys, _in_cohort)
     _check(S.response_statistics_by_project(spark, small), keys, groups, True)
 
 
-def test_grid_matches_brute_force(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_grid_matches_brute_force(spark, which, request):
+    small = request.getfixturevalue(which)
     keys = ["condition", "treatment", "sample_type", "population"]
     groups = _brute(
         small, keys,
@@ -101,7 +107,9 @@ def _type5(values, q):
     return v[lo - 1] + (h - lo) * (v[hi - 1] - v[lo - 1])
 
 
-def test_box_statistics_match_definition(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_box_statistics_match_definition(spark, which, request):
+    small = request.getfixturevalue(which)
     groups = _brute(small, ["population"], _in_cohort)
     boxes = {(r["population"], r["response"]): r for r in S.box_statistics(spark, small).collect()}
     outliers = {(r["population"], r["response"], r["sample"]) for r in S.box_outliers(spark, small).collect()}
