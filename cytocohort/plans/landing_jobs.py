@@ -114,12 +114,16 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count_distinct("delivery_id").alias("rows"))
         .select(F.lit("delivery_project").alias("link"), F.col("project").alias("key_value"), "rows")
     )
+    assessments = read_assessments(spark, folder).filter(F.col("subject").isNotNull())
+    # Only subjects that are assessed matter: the large subject lists are
+    # semi-joined to the (much smaller) set of assessed subjects first, so
+    # they are filtered where they are scanned instead of shuffled whole.
+    assessed = assessments.select("subject").distinct()
     known = (
-        read_store(spark, folder).subjects.select("subject")
-        .unionByName(df.filter(F.col("subject").isNotNull()).select("subject"))
+        read_store(spark, folder).subjects.select("subject").join(assessed, "subject", "left_semi")
+        .unionByName(df.select("subject").join(assessed, "subject", "left_semi"))
         .distinct()
     )
-    assessments = read_assessments(spark, folder).filter(F.col("subject").isNotNull())
     subjects = (
         assessments.join(known, "subject", "left_anti")
         .groupBy("subject")
