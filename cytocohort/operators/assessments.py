@@ -65,15 +65,37 @@ def response_periods(assessments: DataFrame) -> DataFrame:
 
     Instants holding both values are dropped; consecutive instants with the
     same value form one period (gaps and islands over the per-instant rows).
+
+    A subject's timeline is cut into UTC days so that no task holds a whole
+    subject: the previous value and the next period start are found inside
+    (subject, day), and at day boundaries from a per-(subject, day) summary,
+    whose windows see at most one row per day of a subject.
     """
-    agreed = instants(valid_assessments(assessments)).filter(F.col("value").isNotNull())
-    by_time = Window.partitionBy("subject").orderBy("assessed_at")
-    starts = agreed.withColumn("_prev", F.lag("value").over(by_time)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("value"))
+    day = F.floor(F.unix_seconds(F.col("assessed_at")) / 86400)
+    agreed = (
+        instants(valid_assessments(assessments))
+        .filter(F.col("value").isNotNull())
+        .select("subject", "assessed_at", "value", day.alias("_day"))
+    )
+    in_day = Window.partitionBy("subject", "_day").orderBy("assessed_at")
+    by_day = Window.partitionBy("subject").orderBy("_day")
+
+    day_last = agreed.groupBy("subject", "_day").agg(F.max_by("value", "assessed_at").alias("_last"))
+    carried = day_last.select("subject", "_day", F.lag("_last").over(by_day).alias("_carried"))
+    previous = F.coalesce(F.lag("value").over(in_day), F.col("_carried"))
+    starts = (
+        agreed.join(carried, ["subject", "_day"])
+        .withColumn("_prev", previous)
+        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("value")))
+        .select("subject", "_day", "assessed_at", "value")
     )
-    return starts.select(
+
+    day_first_start = starts.groupBy("subject", "_day").agg(F.min("assessed_at").alias("_first"))
+    following = day_first_start.select("subject", "_day", F.lead("_first").over(by_day).alias("_following"))
+    next_start = F.coalesce(F.lead("assessed_at").over(in_day), F.col("_following"))
+    return starts.join(following, ["subject", "_day"]).select(
         "subject",
         F.col("value").alias("response"),
         F.col("assessed_at").alias("valid_from"),
-        F.lead("assessed_at").over(by_time).alias("valid_to"),
+        next_start.alias("valid_to"),
     )

@@ -94,3 +94,38 @@ def test_permutation_job_runs_on_cohort(spark, small):
         assert r["n_yes"] == len(groups[(pop, "yes")])
         assert r["median_difference"] == pytest.approx(_median(groups[(pop, "yes")]) - _median(groups[(pop, "no")]))
         assert 0.0 <= r["p_value"] <= 1.0
+
+
+def test_response_periods_across_day_boundaries(spark):
+    import datetime as dt
+    import random
+
+    from cytocohort.operators.assessments import response_periods
+
+    # made-up assessment feed: one busy subject and one quiet one
+    rnd = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows, aid = [], 0
+    for subject, n in (("S-busy", 300), ("S-quiet", 4)):
+        for _ in range(n):
+            at = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 20))
+            value = rnd.choice(["yes", "no", " Yes", "maybe", None])
+            aid += 1
+            rows.append((aid, subject, value, at, "site-1"))
+            if rnd.random() < 0.05:
+                rows.append((aid, subject, value, at, "site-1"))  # a repeated row
+    df = spark.createDataFrame(rows, "assessment_id long, subject string, response string, assessed_at timestamp, site string")
+
+    expected = []
+    for subject in ("S-busy", "S-quiet"):
+        per_instant: dict = {}
+        for _, s, v, at, _ in rows:
+            norm = None if v is None else v.strip().lower()
+            if s == subject and norm in ("yes", "no"):
+                per_instant.setdefault(at, set()).add(norm)
+        agreed = [(at, vs.pop()) for at, vs in sorted(per_instant.items()) if len(vs) == 1]
+        starts = [(at, v) for i, (at, v) in enumerate(agreed) if i == 0 or agreed[i - 1][1] != v]
+        for i, (at, v) in enumerate(starts):
+            expected.append((subject, v, at, starts[i + 1][0] if i + 1 < len(starts) else None))
+    got = [tuple(r) for r in response_periods(df).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
