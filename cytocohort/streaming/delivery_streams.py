@@ -189,3 +189,14 @@ def cohort_response_counts(
         (F.col("condition") == condition) & (F.col("treatment") == treatment)
     ).join(typed, "subject")
     return cohort.groupBy("response").agg(F.count(F.lit(1)).alias("num_subjects"))
+
+
+def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Invalid landed rows the ingest stream has set aside, one per delivery,
+    with the rules each breaks."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DELIVERY_SCHEMA.fields)
+    state = log_sink.compacted(
+        spark, f"{state_dir}/ingest/quarantine", f"{schema}, rules array<string>",
+        lambda rows: rows.dropDuplicates(["delivery_id"]),
+    )
+    return state.drop("batch_id")

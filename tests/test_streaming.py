@@ -54,3 +54,21 @@ def test_copies_landing_in_later_files_count_once(spark, small, scratch):
     again = sorted(map(tuple, S.quality_counters(spark, landing, state).collect()))
     assert again == first
     assert_matches_sql(S.ingested_counts(spark, landing, state), small, reference_sql("ingest_deliveries"))
+
+
+def test_stream_quarantine_holds_each_invalid_delivery_once(spark, small, scratch):
+    from oracle import duck_rows
+
+    landing = scratch + "/landing"
+    state = scratch + "/state"
+    _land(spark, small, landing, later_half=False)
+    _land(spark, small, landing, later_half=True)
+    S.ingested_counts(spark, landing, state).count()
+    got = S.quarantined_rows(spark, state)
+    _, rows = duck_rows(small, """
+        SELECT count(DISTINCT delivery_id) FROM count_deliveries
+        WHERE project IS NULL OR subject IS NULL OR sample IS NULL OR sample_type IS NULL
+           OR coalesce(b_cell < 0 OR cd8_t_cell < 0 OR cd4_t_cell < 0 OR nk_cell < 0 OR monocyte < 0, false)
+           OR (response IS NOT NULL AND response NOT IN ('yes', 'no'))""")
+    assert got.count() == rows[0][0]
+    assert got.filter("size(rules) = 0").count() == 0
