@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import POPULATIONS
 from ..functions.rounding import share_percent
 from ..sources.tables import Store
 
@@ -86,3 +87,19 @@ def stored_summary(store: Store) -> DataFrame:
     keys = store.samples.select("sample", "subject").join(store.subjects.select("subject"), "subject")
     joined = store.counts.join(keys.select("sample"), "sample")
     return with_sample_totals(joined).select(*SUMMARY_COLUMNS)
+
+
+def wide_rows(store: Store, populations=POPULATIONS) -> DataFrame:
+    """The wide layout of normalised tables: one row per sample whose subject
+    is stored, with the five counts as columns (null when missing).
+
+    The pivot is a grouped aggregate over ``sample`` with the population list
+    given up front, so Spark needs no extra pass to find the pivot values.
+    """
+    wide_counts = store.counts.groupBy("sample").pivot("population", list(populations)).agg(F.first("count"))
+    rows = sample_attributes(store).join(wide_counts, "sample", "left")
+    return rows.select(
+        "project", "subject", "condition", "age", "sex", "treatment", "response",
+        "sample", "sample_type", "time_from_treatment_start",
+        *[F.col(p).cast("bigint").alias(p) for p in populations],
+    )

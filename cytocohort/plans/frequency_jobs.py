@@ -183,18 +183,5 @@ def population_trajectories(spark: SparkSession, folder: str, cfg: StudyConfig =
 
 
 def wide_export(spark: SparkSession, folder: str, populations=POPULATIONS) -> DataFrame:
-    """The wide input layout rebuilt from the normalised tables, one row per sample.
-
-    The pivot is a grouped aggregate over ``sample`` with the population list
-    given up front, so Spark needs no extra pass to find the pivot values.
-    """
-    store = read_store(spark, folder)
-    wide_counts = store.counts.groupBy("sample").pivot("population", list(populations)).agg(
-        F.first("count")
-    )
-    rows = FQ.sample_attributes(store).join(wide_counts, "sample", "left")
-    return rows.select(
-        "project", "subject", "condition", "age", "sex", "treatment", "response",
-        "sample", "sample_type", "time_from_treatment_start",
-        *[F.col(p).cast("bigint").alias(p) for p in populations],
-    )
+    """The wide input layout rebuilt from the normalised tables, one row per sample."""
+    return FQ.wide_rows(read_store(spark, folder), populations)

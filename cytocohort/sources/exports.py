@@ -22,7 +22,14 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), single
     a known small size (one row per population, say).
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").option("header", True)
+    # Spark's CSV writer trims surrounding white space by default; text is
+    # kept exactly ('melanoma ' is not 'melanoma').
+    writer = (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -33,6 +40,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return (
         spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
