@@ -25,5 +25,14 @@ def utc_month(ts: str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def seconds_between(later: str, earlier: str) -> Column:
-    return F.unix_seconds(F.col(later)) - F.unix_seconds(F.col(earlier))
+MICROS_PER_DAY = 86_400_000_000
+
+
+def micros_between(later: str, earlier: str) -> Column:
+    """Exact difference of two timestamps in microseconds."""
+    return F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))
+
+
+def whole_days(micros: Column) -> Column:
+    """Whole days in a microsecond difference, rounded down."""
+    return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast("bigint")

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import IDENTIFIER_COLUMNS, MANDATORY_COLUMNS, POPULATIONS, RESPONSES, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
-from ..functions.calendar import seconds_between
+from ..functions.calendar import MICROS_PER_DAY, micros_between, whole_days
 from ..operators import deliveries as D
 from ..sources.tables import read_assessments, read_deliveries, read_projects, read_store
 
-LATE_AFTER_SECONDS = 30 * 24 * 3600
+LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
 
 
-def _lag_seconds() -> F.Column:
-    return seconds_between("received_at", "collected_at")
+def _lag_micros() -> F.Column:
+    return micros_between("received_at", "collected_at")
 
 
 def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,10 +255,9 @@ def batch_acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows received more than 30 days after collection."""
     df = read_deliveries(spark, folder)
-    lag = _lag_seconds()
-    late = df.filter(lag > LATE_AFTER_SECONDS).select(
-        "delivery_id", "sample", "project", "collected_at", "received_at",
-        F.floor(lag / 86400).cast("bigint").alias("lag_days"),
+    lag = _lag_micros()
+    late = df.filter(lag > LATE_AFTER_MICROS).select(
+        "delivery_id", "sample", "project", "collected_at", "received_at", whole_days(lag).alias("lag_days"),
     )
     return D.one_per_delivery(late)
 
@@ -290,7 +289,7 @@ def delivery_latency_by_site(spark: SparkSession, folder: str, accuracy: int = 1
     df = D.one_per_delivery(
         read_deliveries(spark, folder).select("delivery_id", "batch_file", "received_at", "collected_at")
     )
-    lag_days = _lag_seconds() / 86400.0
+    lag_days = _lag_micros() / float(MICROS_PER_DAY)
     rows = df.select(
         F.regexp_extract("batch_file", r"(site-[^/]+)", 1).alias("site"),
         utc_month("received_at").alias("received_month"),
@@ -299,7 +298,7 @@ def delivery_latency_by_site(spark: SparkSession, folder: str, accuracy: int = 1
     q = F.percentile_approx("lag_days", [0.5, 0.9], accuracy)
     return rows.groupBy("site", "received_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("lag_days") > LATE_AFTER_SECONDS / 86400.0).alias("late_rows"),
+        F.count_if(F.col("lag_days") > 30.0).alias("late_rows"),
         q.alias("_q"),
     ).select(
         "site", "received_month", "rows", "late_rows",

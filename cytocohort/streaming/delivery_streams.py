@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DELIVERY_SCHEMA, POPULATIONS, SUBJECT_ATTRIBUTES
-from ..functions.calendar import seconds_between, utc_date, utc_hour, utc_month
+from ..functions.calendar import MICROS_PER_DAY, micros_between, utc_date, utc_hour, utc_month, whole_days
 from ..operators import deliveries as D
 from . import log_sink
 
-LATE_AFTER_SECONDS = 30 * 24 * 3600
+LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
@@ -110,12 +110,12 @@ def quality_counters(spark: SparkSession, landing_dir: str, state_dir: str) -> D
 
 def late_rows(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Per project and arrival month: rows, rows later than 30 days, largest lag."""
-    lag = seconds_between("received_at", "collected_at")
+    lag = micros_between("received_at", "collected_at")
     rows = landing_stream(spark, landing_dir).select(
         "project",
         utc_month("received_at").alias("received_month"),
-        (lag > LATE_AFTER_SECONDS).cast("int").alias("late"),
-        F.floor(lag / 86400).cast("bigint").alias("lag_days"),
+        (lag > LATE_AFTER_MICROS).cast("int").alias("late"),
+        whole_days(lag).alias("lag_days"),
     )
     out = _counter(
         spark, rows, [F.col("project"), F.col("received_month")],

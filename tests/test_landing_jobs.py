@@ -36,3 +36,19 @@ def test_approx_distinct_subjects_within_error(spark, small):
     assert set(got) == set(exact)
     for p, n in exact.items():
         assert abs(got[p] - n) <= 0.05 * n
+
+
+def test_late_boundary_is_exact(spark, scratch):
+    import datetime as dt
+
+    from cytocohort.config import DELIVERY_SCHEMA
+
+    # made-up deliveries: exactly 30 days late, and half a second more
+    t0 = dt.datetime(2024, 5, 1, 12, 0, 0)
+    rows = [
+        (1, "f", t0 + dt.timedelta(days=30), t0) + (None,) * 15,
+        (2, "f", t0 + dt.timedelta(days=30, milliseconds=500), t0) + (None,) * 15,
+    ]
+    spark.createDataFrame(rows, DELIVERY_SCHEMA).write.parquet(scratch + "/count_deliveries.parquet")
+    late = L.late_deliveries(spark, scratch).collect()
+    assert [(r["delivery_id"], r["lag_days"]) for r in late] == [(2, 30)]
