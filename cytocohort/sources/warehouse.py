@@ -47,7 +47,7 @@ class Warehouse:
         of recomputing them."""
         path = f"{self._version_folder(version)}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, version: int, names) -> None:
         """Make a fully written version the current one."""
