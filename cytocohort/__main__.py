@@ -18,6 +18,7 @@ from .session import local_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, and print or write its result."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="cytocohort", description="Run a cytocohort job.")
     parser.add_argument("job", choices=sorted(jobs))

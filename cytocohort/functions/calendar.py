@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def utc_date(ts: str) -> Column:
+    """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 

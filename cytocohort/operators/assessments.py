@@ -15,6 +15,7 @@ from ..config import RESPONSES
 
 
 def normalised_response(col: str = "response") -> Column:
+    """A response trimmed of surrounding white space and lower-cased."""
     trimmed = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
     return F.lower(trimmed)
 

@@ -18,14 +18,17 @@ from .frequencies import relative_frequencies, sample_attributes
 
 
 def cohort_sample_filter(cfg: StudyConfig = DEFAULT_STUDY) -> Column:
+    """Sample condition of the cohort: its sample type."""
     return F.col("sample_type") == F.lit(cfg.sample_type)
 
 
 def cohort_subject_filter(cfg: StudyConfig = DEFAULT_STUDY) -> Column:
+    """Subject condition of the cohort: its condition and treatment."""
     return (F.col("condition") == F.lit(cfg.condition)) & (F.col("treatment") == F.lit(cfg.treatment))
 
 
 def baseline_sample_filter(cfg: StudyConfig = DEFAULT_STUDY) -> Column:
+    """Cohort sample type at the baseline timepoint (a null time is not baseline)."""
     return cohort_sample_filter(cfg) & (F.col("time_from_treatment_start") == F.lit(cfg.baseline_time))
 
 
@@ -37,6 +40,7 @@ def cohort_frequencies(
 
 
 def cohort_size(cohort: DataFrame) -> DataFrame:
+    """Distinct subjects and samples of cohort rows."""
     return cohort.agg(
         F.count_distinct("subject").alias("subjects"),
         F.count_distinct("sample").alias("samples"),
@@ -44,10 +48,12 @@ def cohort_size(cohort: DataFrame) -> DataFrame:
 
 
 def cohort_populations(cohort: DataFrame) -> DataFrame:
+    """Distinct populations of cohort rows."""
     return cohort.select("population").distinct()
 
 
 def overview_metrics(frequencies: DataFrame) -> DataFrame:
+    """Distinct samples, subjects and populations of frequency rows."""
     return frequencies.agg(
         F.count_distinct("sample").alias("total_samples"),
         F.count_distinct("subject").alias("total_subjects"),
@@ -62,10 +68,12 @@ def baseline_samples(store: Store, cfg: StudyConfig = DEFAULT_STUDY) -> DataFram
 
 
 def baseline_count(baseline: DataFrame) -> DataFrame:
+    """Number of baseline rows (one per sample)."""
     return baseline.agg(F.count(F.lit(1)).alias("num_samples"))
 
 
 def samples_per_project(baseline: DataFrame) -> DataFrame:
+    """Distinct baseline samples per project."""
     return baseline.groupBy("project").agg(F.count_distinct("sample").alias("num_samples"))
 
 
@@ -79,6 +87,7 @@ def subjects_per(baseline: DataFrame, key: str) -> DataFrame:
 
 
 def baseline_response_by_project(baseline: DataFrame) -> DataFrame:
+    """Distinct subjects and samples per project and non-null response."""
     return (
         baseline.filter(F.col("response").isNotNull())
         .groupBy("project", "response")

@@ -33,6 +33,7 @@ def load_rules(populations: Sequence[str] = POPULATIONS) -> list[tuple[str, Colu
 
 
 def is_invalid(populations: Sequence[str] = POPULATIONS) -> Column:
+    """True for a landed row that breaks any load rule."""
     out = F.lit(False)
     for _, predicate in load_rules(populations):
         out = out | predicate
@@ -72,6 +73,7 @@ def latest_per(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 
 def valid_rows(deliveries: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """Landed rows that break no load rule."""
     return deliveries.filter(~is_invalid(populations))
 
 

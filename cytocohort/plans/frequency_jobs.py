@@ -99,34 +99,42 @@ def cohort_populations(spark: SparkSession, folder: str, cfg: StudyConfig = DEFA
 
 
 def baseline_samples(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """Baseline (day 0) PBMC samples of the study cohort with subject project, sex and response."""
     return C.baseline_samples(read_store(spark, folder), cfg)
 
 
 def baseline_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of baseline samples in the study cohort."""
     return C.baseline_count(baseline_samples(spark, folder))
 
 
 def samples_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline cohort samples per subject project."""
     return C.samples_per_project(baseline_samples(spark, folder))
 
 
 def subjects_per_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline cohort subjects per non-null response."""
     return C.subjects_per(baseline_samples(spark, folder), "response")
 
 
 def subjects_per_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline cohort subjects per non-null sex (exact text)."""
     return C.subjects_per(baseline_samples(spark, folder), "sex")
 
 
 def baseline_response_by_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline cohort subjects and samples per project and non-null response."""
     return C.baseline_response_by_project(baseline_samples(spark, folder))
 
 
 def samples_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline cohort samples, subjects and projects per therapeutic area."""
     return C.samples_per_area(baseline_samples(spark, folder), read_projects(spark, folder))
 
 
 def sample_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples and subjects per condition, treatment, sample type and timepoint."""
     return C.sample_breakdown(read_store(spark, folder))
 
 

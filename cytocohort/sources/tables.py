@@ -21,10 +21,12 @@ from ..config import COUNTS_SCHEMA, DELIVERY_SCHEMA, SAMPLES_SCHEMA, SUBJECTS_SC
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of one table of a study folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a study folder as stored."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -56,14 +58,17 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The project catalogue."""
     return read_table(spark, folder, "trial_projects")
 
 
 def read_assessments(spark: SparkSession, folder: str) -> DataFrame:
+    """The response-assessment feed."""
     return read_table(spark, folder, "response_assessments")
 
 
 def read_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw site CSV files as (file_name, line_no, line) rows."""
     return read_table(spark, folder, "csv_drops")
 
 
