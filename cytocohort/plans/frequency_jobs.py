@@ -193,3 +193,30 @@ def population_trajectories(spark: SparkSession, folder: str, cfg: StudyConfig =
 def wide_export(spark: SparkSession, folder: str, populations=POPULATIONS) -> DataFrame:
     """The wide input layout rebuilt from the normalised tables, one row per sample."""
     return FQ.wide_rows(read_store(spark, folder), populations)
+
+
+def responder_rate_by_area(
+    spark: SparkSession, folder: str, alpha: float = 0.05, cfg: StudyConfig = DEFAULT_STUDY
+) -> DataFrame:
+    """Share of responders among baseline cohort subjects per therapeutic
+    area, with an exact (Clopper-Pearson) confidence interval.
+
+    Subjects count once whatever their number of baseline samples; subjects
+    with a response other than the two groups are left out.
+    """
+    from ..functions.binomial import clopper_pearson
+
+    baseline = C.baseline_samples(read_store(spark, folder), cfg).filter(
+        F.col("response").isin(cfg.first_group, cfg.second_group)
+    )
+    areas = baseline.join(read_projects(spark, folder).select("project", "area"), "project")
+    counts = areas.groupBy("area").agg(
+        F.count_distinct(F.when(F.col("response") == cfg.first_group, F.col("subject"))).alias("responders"),
+        F.count_distinct("subject").alias("subjects"),
+    )
+    lower, upper = clopper_pearson("responders", "subjects", alpha)
+    return counts.select(
+        "area", "responders", "subjects",
+        (F.col("responders") / F.col("subjects")).alias("rate"),
+        lower.alias("rate_lower"), upper.alias("rate_upper"),
+    )

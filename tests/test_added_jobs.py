@@ -70,3 +70,36 @@ def test_latency_by_site_within_rank_error(spark, small):
             at_most = sum(1 for x in lags if x <= v + 1e-9)
             assert below <= math.ceil(q * n) + 0.0001 * n + 1
             assert at_most >= q * n - 0.0001 * n - 1
+
+
+def _binom_tail_at_least(k, n, p):
+    return sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k, n + 1))
+
+
+def test_responder_rate_intervals_are_exact(spark, small):
+    from cytocohort.plans import frequency_jobs as F
+
+    _, rows = duck_rows(small, """
+        SELECT p.area, count(DISTINCT su.subject) FILTER (WHERE su.response = 'yes'), count(DISTINCT su.subject)
+        FROM collected_samples s JOIN enrolled_subjects su ON s.subject = su.subject
+        JOIN trial_projects p ON p.project = su.project
+        WHERE s.sample_type = 'PBMC' AND s.time_from_treatment_start = 0 AND su.condition = 'melanoma'
+          AND su.treatment = 'miraclib' AND su.response IN ('yes', 'no')
+        GROUP BY p.area""")
+    expected = {a: (k, n) for a, k, n in rows}
+    got = {r["area"]: r for r in F.responder_rate_by_area(spark, small).collect()}
+    assert set(got) == set(expected)
+    for area, (k, n) in expected.items():
+        r = got[area]
+        assert (r["responders"], r["subjects"]) == (k, n)
+        assert r["rate"] == pytest.approx(k / n)
+        lo, hi = r["rate_lower"], r["rate_upper"]
+        assert lo <= k / n <= hi
+        if k > 0:
+            assert _binom_tail_at_least(k, n, lo) == pytest.approx(0.025, abs=1e-9)
+        else:
+            assert lo == 0.0
+        if k < n:
+            assert 1 - _binom_tail_at_least(k + 1, n, hi) == pytest.approx(0.025, abs=1e-9)
+        else:
+            assert hi == 1.0
