@@ -271,3 +271,91 @@ def population_shift_by_arm(
         F.col("median1").cast("double").alias(f"{arms[0]}_median_change"),
         F.col("median2").cast("double").alias(f"{arms[1]}_median_change"),
     )
+
+
+def population_share_correlations(
+    spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY
+) -> DataFrame:
+    """Pearson correlation of two populations' shares across cohort samples,
+    per response group and population pair.
+
+    Shares are pivoted to one row per sample (a grouped aggregate over
+    ``sample`` with the population list given up front); ``corr`` is a
+    partial aggregate, so a large group is combined map-side. Samples missing
+    either share are left out of that pair.
+    """
+    pops = list(cfg.populations)
+    cohort = _cohort(spark, folder, cfg).filter(F.col("response").isin(cfg.first_group, cfg.second_group))
+    wide = cohort.groupBy("sample", "response").pivot("population", pops).agg(F.first("percentage"))
+    pairs = [(a, b) for i, a in enumerate(pops) for b in pops[i + 1:]]
+    aggs = []
+    for a, b in pairs:
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        aggs += [
+            F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r__{a}__{b}"),
+            F.count_if(both).alias(f"n__{a}__{b}"),
+        ]
+    per_group = wide.groupBy("response").agg(*aggs)
+    entries = F.array(*[
+        F.struct(
+            F.lit(a).alias("population_a"), F.lit(b).alias("population_b"),
+            F.col(f"n__{a}__{b}").alias("n"), F.col(f"r__{a}__{b}").alias("correlation"),
+        )
+        for a, b in pairs
+    ])
+    return per_group.select("response", F.inline(entries))
+
+
+def baseline_balance_by_arm(
+    spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY,
+    arms: tuple[str, str] = ("miraclib", "phauximab"),
+) -> DataFrame:
+    """Age and sex balance of baseline subjects (the cohort's condition and
+    sample type, day 0) between two treatment arms.
+
+    One row per characteristic: ``age`` (mean age of subjects with an age)
+    and ``sex=<value>`` (share of that value among subjects with a sex), with
+    each arm's subjects and value and the standardised difference (difference
+    over the root mean of the two sample variances). Subjects count once
+    whatever their number of baseline samples.
+    """
+    store = read_store(spark, folder)
+    baseline = FQ.sample_attributes(
+        store, C.baseline_sample_filter(cfg),
+        (F.col("condition") == cfg.condition) & F.col("treatment").isin(*arms),
+    ).select("subject", "treatment", "age", "sex").distinct()
+    first, second = (F.col("treatment") == arms[0]), (F.col("treatment") == arms[1])
+
+    age = baseline.agg(
+        F.lit("age").alias("characteristic"),
+        F.count(F.when(first, F.col("age"))).alias("n1"),
+        F.avg(F.when(first, F.col("age"))).alias("m1"),
+        F.var_samp(F.when(first, F.col("age"))).alias("v1"),
+        F.count(F.when(second, F.col("age"))).alias("n2"),
+        F.avg(F.when(second, F.col("age"))).alias("m2"),
+        F.var_samp(F.when(second, F.col("age"))).alias("v2"),
+    )
+    per_sex = baseline.filter(F.col("sex").isNotNull()).groupBy("sex").agg(
+        F.count_if(first).alias("k1"), F.count_if(second).alias("k2")
+    )
+    # one row per sex value: the arm totals are a window over this tiny table
+    everyone = Window.partitionBy()
+    n1, n2 = F.sum("k1").over(everyone), F.sum("k2").over(everyone)
+    shares = per_sex.select(
+        F.concat(F.lit("sex="), F.col("sex")).alias("characteristic"),
+        n1.alias("n1"), (F.col("k1") / n1).alias("m1"),
+        n2.alias("n2"), (F.col("k2") / n2).alias("m2"),
+    ).select(
+        "characteristic", "n1", "m1",
+        F.when(F.col("n1") > 1, F.col("m1") * (1 - F.col("m1")) * F.col("n1") / (F.col("n1") - 1)).alias("v1"),
+        "n2", "m2",
+        F.when(F.col("n2") > 1, F.col("m2") * (1 - F.col("m2")) * F.col("n2") / (F.col("n2") - 1)).alias("v2"),
+    )
+    rows = age.unionByName(shares)
+    pooled = F.sqrt((F.col("v1") + F.col("v2")) / 2.0)
+    return rows.select(
+        "characteristic",
+        F.col("n1").cast("bigint").alias(f"n_{arms[0]}"), F.col("m1").alias(f"mean_{arms[0]}"),
+        F.col("n2").cast("bigint").alias(f"n_{arms[1]}"), F.col("m2").alias(f"mean_{arms[1]}"),
+        F.when(pooled > 0, (F.col("m1") - F.col("m2")) / pooled).alias("standardised_difference"),
+    )

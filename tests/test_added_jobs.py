@@ -103,3 +103,59 @@ def test_responder_rate_intervals_are_exact(spark, small):
             assert 1 - _binom_tail_at_least(k + 1, n, hi) == pytest.approx(0.025, abs=1e-9)
         else:
             assert hi == 1.0
+
+
+def test_share_correlations_match_numpy(spark, small):
+    import numpy as np
+
+    from cytocohort.plans import statistics_jobs as S2
+
+    _, rows = duck_rows(small, """
+        WITH j AS (
+          SELECT c.sample, su.response, c.population, c.count,
+                 CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
+          FROM population_counts c JOIN collected_samples s ON c.sample = s.sample
+          JOIN enrolled_subjects su ON s.subject = su.subject
+          WHERE su.condition = 'melanoma' AND su.treatment = 'miraclib' AND s.sample_type = 'PBMC'
+            AND su.response IN ('yes', 'no'))
+        SELECT sample, response, population,
+               CASE WHEN count IS NOT NULL AND total_count > 0
+                    THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END
+        FROM j""")
+    shares: dict = {}
+    for sample, resp, pop, v in rows:
+        shares.setdefault((resp, sample), {})[pop] = v
+    got = {(r["response"], r["population_a"], r["population_b"]): r for r in S2.population_share_correlations(spark, small).collect()}
+    for (resp, a, b), r in got.items():
+        pairs = [(d[a], d[b]) for (rr, _), d in shares.items() if rr == resp and d.get(a) is not None and d.get(b) is not None]
+        x, y = np.array(pairs).T
+        assert r["n"] == len(pairs)
+        assert r["correlation"] == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+    assert len(got) == 2 * 10
+
+
+def test_baseline_balance_matches_pandas(spark, small):
+    import pandas as pd
+
+    from cytocohort.plans import statistics_jobs as S2
+
+    _, rows = duck_rows(small, """
+        SELECT DISTINCT su.subject, su.treatment, su.age, su.sex
+        FROM collected_samples s JOIN enrolled_subjects su ON s.subject = su.subject
+        WHERE s.sample_type = 'PBMC' AND s.time_from_treatment_start = 0 AND su.condition = 'melanoma'
+          AND su.treatment IN ('miraclib', 'phauximab')""")
+    df = pd.DataFrame(rows, columns=["subject", "treatment", "age", "sex"])
+    got = {r["characteristic"]: r for r in S2.baseline_balance_by_arm(spark, small).collect()}
+    a = df[df.treatment == "miraclib"]
+    b = df[df.treatment == "phauximab"]
+    age = got["age"]
+    assert age["n_miraclib"] == a.age.notna().sum() and age["n_phauximab"] == b.age.notna().sum()
+    assert age["mean_miraclib"] == pytest.approx(a.age.mean())
+    sd = (a.age.mean() - b.age.mean()) / math.sqrt((a.age.var() + b.age.var()) / 2)
+    assert age["standardised_difference"] == pytest.approx(sd)
+    for sex in df.sex.dropna().unique():
+        r = got[f"sex={sex}"]
+        xa = (a.sex.dropna() == sex).astype(float)
+        xb = (b.sex.dropna() == sex).astype(float)
+        assert r["mean_miraclib"] == pytest.approx(xa.mean())
+        assert r["standardised_difference"] == pytest.approx((xa.mean() - xb.mean()) / math.sqrt((xa.var() + xb.var()) / 2))
