@@ -14,7 +14,7 @@ from cytocohort.plans import reference_sql
 from cytocohort.plans import statistics_jobs as S
 
 
-@pytest.mark.parametrize("name", ["latest_response", "response_history", "merge_response_assessments"])
+@pytest.mark.parametrize("name", ["latest_response", "response_history", "merge_response_assessments", "response_disagreements"])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_job_matches_reference_sql(spark, name, which, request):
     folder = request.getfixturevalue(which)
