@@ -220,3 +220,34 @@ def responder_rate_by_area(
         (F.col("responders") / F.col("subjects")).alias("rate"),
         lower.alias("rate_lower"), upper.alias("rate_upper"),
     )
+
+
+def outlier_count_samples(
+    spark: SparkSession, folder: str, reach: float = 3.0, accuracy: int = 10000
+) -> DataFrame:
+    """Stored counts far outside their population's usual range.
+
+    Per population, the fences are ``q1 - reach·IQR`` and ``q3 + reach·IQR``
+    of the non-null counts of stored samples, with quartiles from a
+    fixed-size quantile summary (rank error at most n/accuracy) merged
+    map-side; the per-population fences (one row each) are then joined back
+    to the counts. Returns sample, subject, population, count and the fences.
+    """
+    store = read_store(spark, folder)
+    counts = store.counts.filter(F.col("count").isNotNull()).join(
+        store.samples.select("sample", "subject"), "sample"
+    )
+    q = F.percentile_approx("count", [0.25, 0.75], accuracy)
+    fences = counts.groupBy("population").agg(q.alias("_q")).select(
+        "population",
+        (F.col("_q")[0] - reach * (F.col("_q")[1] - F.col("_q")[0])).alias("lower_fence"),
+        (F.col("_q")[1] + reach * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_fence"),
+    )
+    flagged = counts.join(fences, "population").filter(
+        (F.col("count") < F.col("lower_fence")) | (F.col("count") > F.col("upper_fence"))
+    )
+    return flagged.select(
+        "sample", "subject", "population", "count",
+        F.col("lower_fence").cast("double").alias("lower_fence"),
+        F.col("upper_fence").cast("double").alias("upper_fence"),
+    )

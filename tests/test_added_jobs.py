@@ -159,3 +159,32 @@ def test_baseline_balance_matches_pandas(spark, small):
         xb = (b.sex.dropna() == sex).astype(float)
         assert r["mean_miraclib"] == pytest.approx(xa.mean())
         assert r["standardised_difference"] == pytest.approx((xa.mean() - xb.mean()) / math.sqrt((xa.var() + xb.var()) / 2))
+
+
+def test_outlier_counts_use_quartile_fences(spark, small):
+    import numpy as np
+
+    from cytocohort.plans import frequency_jobs as F
+
+    _, rows = duck_rows(small, """
+        SELECT c.sample, c.population, c.count FROM population_counts c
+        JOIN collected_samples s ON c.sample = s.sample WHERE c.count IS NOT NULL""")
+    by_pop: dict = {}
+    for sample, pop, count in rows:
+        by_pop.setdefault(pop, []).append((sample, count))
+    got = F.outlier_count_samples(spark, small).collect()
+    fences = {r["population"]: (r["lower_fence"], r["upper_fence"]) for r in got}
+    flagged = {(r["sample"], r["population"]) for r in got}
+    for pop, items in by_pop.items():
+        values = np.sort(np.array([c for _, c in items]))
+        n = len(values)
+        if pop in fences:
+            lo, hi = fences[pop]
+            # fences come from data values within the quantile summary's rank error
+            q1_lo, q1_hi = values[max(0, int(0.25 * n) - 2)], values[min(n - 1, int(0.25 * n) + 2)]
+            q3_lo, q3_hi = values[max(0, int(0.75 * n) - 2)], values[min(n - 1, int(0.75 * n) + 2)]
+            assert q3_lo + 3 * (q3_lo - q1_hi) <= hi <= q3_hi + 3 * (q3_hi - q1_lo)
+            assert q1_lo - 3 * (q3_hi - q1_lo) <= lo <= q1_hi - 3 * (q3_lo - q1_hi)
+            expect = {(s, pop) for s, c in items if c < lo or c > hi}
+            assert {f for f in flagged if f[1] == pop} == expect
+    assert any(p == "b_cell" for _, p in flagged)
