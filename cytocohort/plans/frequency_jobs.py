@@ -251,3 +251,30 @@ def outlier_count_samples(
         F.col("lower_fence").cast("double").alias("lower_fence"),
         F.col("upper_fence").cast("double").alias("upper_fence"),
     )
+
+
+def cohort_attrition(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """Subjects and samples left after each cohort step in turn: stored
+    samples of stored subjects, then the condition, the treatment, the sample
+    type and the baseline timepoint (exact text).
+
+    Each sample is expanded into the steps it passes (at most five rows), so
+    one scan and one distinct aggregation cover every step.
+    """
+    steps = [
+        ("stored", F.lit(True)),
+        ("condition", F.col("condition") == cfg.condition),
+        ("treatment", F.col("treatment") == cfg.treatment),
+        ("sample_type", F.col("sample_type") == cfg.sample_type),
+        ("baseline", F.col("time_from_treatment_start") == cfg.baseline_time),
+    ]
+    passed, entries = F.lit(True), []
+    for order, (name, cond) in enumerate(steps, start=1):
+        passed = passed & F.coalesce(cond, F.lit(False))
+        entries.append(F.when(passed, F.struct(F.lit(order).cast("bigint").alias("step_order"), F.lit(name).alias("step"))))
+    rows = FQ.sample_attributes(read_store(spark, folder)).select(
+        "sample", "subject", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("s")
+    )
+    return rows.groupBy("s.step_order", "s.step").agg(
+        F.count_distinct("subject").alias("subjects"), F.count_distinct("sample").alias("samples")
+    )

@@ -304,3 +304,33 @@ def delivery_latency_by_site(spark: SparkSession, folder: str, accuracy: int = 1
         "site", "received_month", "rows", "late_rows",
         F.col("_q")[0].alias("median_lag_days"), F.col("_q")[1].alias("p90_lag_days"),
     )
+
+
+def quality_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Load-rule violations per sending site and UTC arrival month: for each
+    row-level rule, the number of distinct deliveries breaking it (rules with
+    no violation are left out). The site is the ``site-…`` folder of the
+    delivered file's path (null when the path has none)."""
+    from ..functions.calendar import utc_month
+
+    df = read_deliveries(spark, folder)
+    catalogue = read_projects(spark, folder).select(F.col("project").alias("known_project"))
+    rules = D.load_rules()
+    flagged = df.join(catalogue, df["project"] == catalogue["known_project"], "left")
+    broken = F.filter(
+        F.array(
+            *[F.when(pred, F.lit(name)) for name, pred in rules],
+            F.when(F.col("project").isNotNull() & F.col("known_project").isNull(), F.lit("unknown_project")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    site = F.regexp_extract("batch_file", r"(site-[^/]+)", 1)
+    rows = flagged.select(
+        F.when(site != "", site).alias("site"),
+        utc_month("received_at").alias("received_month"),
+        "delivery_id",
+        F.explode(broken).alias("rule"),
+    )
+    return rows.groupBy("site", "received_month", "rule").agg(
+        F.count_distinct("delivery_id").alias("violations")
+    )

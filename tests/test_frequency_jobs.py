@@ -15,6 +15,7 @@ JOBS = [
     "samples_per_project", "subjects_per_response", "subjects_per_sex",
     "baseline_response_by_project", "samples_per_area", "sample_breakdown", "avg_b_cell",
     "timepoint_coverage", "change_from_baseline", "population_trajectories", "wide_export",
+    "cohort_attrition",
 ]
 
 

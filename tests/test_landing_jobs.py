@@ -12,7 +12,7 @@ JOBS = [
     "ingest_profile", "null_identifiers", "duplicate_samples", "negative_counts", "key_violations",
     "not_null_violations", "domain_violations", "orphan_rows", "quality_report", "extract_projects",
     "extract_subjects", "extract_samples", "unpivot_counts", "latest_deliveries", "delivery_corrections",
-    "repeated_delivery_rows", "batch_acceptance_report", "late_deliveries",
+    "repeated_delivery_rows", "batch_acceptance_report", "late_deliveries", "quality_by_site",
 ]
 
 
