@@ -30,22 +30,37 @@ def valid_assessments(assessments: DataFrame) -> DataFrame:
 
 def instants(valid: DataFrame) -> DataFrame:
     """One row per (subject, assessed_at): the agreed value (null when the
-    instant holds both values) and how many distinct assessments it holds."""
-    return valid.groupBy("subject", "assessed_at").agg(
-        F.when(F.min("value") == F.max("value"), F.min("value")).alias("value"),
+    instant holds both values) and how many distinct assessments it holds.
+
+    Values are compared as 1 (yes) and 0 (no) so the aggregates keep
+    fixed-width buffers and run as hash aggregates.
+    """
+    code = F.when(F.col("value") == RESPONSES[0], 1).otherwise(0)
+    per_instant = valid.groupBy("subject", "assessed_at").agg(
+        F.min(code).alias("_lo"),
+        F.max(code).alias("_hi"),
         F.count_distinct("assessment_id").alias("assessments"),
     )
+    agreed = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+    return per_instant.select(
+        "subject", "assessed_at", _decode(agreed).alias("value"), agreed.alias("value_code"), "assessments"
+    )
+
+
+def _decode(code: Column) -> Column:
+    return F.when(code == 1, F.lit(RESPONSES[0])).when(code == 0, F.lit(RESPONSES[1]))
 
 
 def latest_response(assessments: DataFrame) -> DataFrame:
     """subject, assessed_at (latest valid instant), response at that instant
     (null on a tie of 'yes' and 'no'), assessments (distinct valid ids)."""
     per_instant = instants(valid_assessments(assessments))
-    return per_instant.groupBy("subject").agg(
+    latest = per_instant.groupBy("subject").agg(
         F.max("assessed_at").alias("assessed_at"),
-        F.max_by("value", "assessed_at").alias("response"),
+        F.max_by("value_code", "assessed_at").alias("_code"),
         F.sum("assessments").cast("bigint").alias("assessments"),
     )
+    return latest.select("subject", "assessed_at", _decode(F.col("_code")).alias("response"), "assessments")
 
 
 def apply_latest_response(subjects: DataFrame, latest: DataFrame) -> DataFrame:
@@ -75,20 +90,20 @@ def response_periods(assessments: DataFrame) -> DataFrame:
     day = F.floor(F.unix_seconds(F.col("assessed_at")) / 86400)
     agreed = (
         instants(valid_assessments(assessments))
-        .filter(F.col("value").isNotNull())
-        .select("subject", "assessed_at", "value", day.alias("_day"))
+        .filter(F.col("value_code").isNotNull())
+        .select("subject", "assessed_at", F.col("value_code").alias("code"), day.alias("_day"))
     )
     in_day = Window.partitionBy("subject", "_day").orderBy("assessed_at")
     by_day = Window.partitionBy("subject").orderBy("_day")
 
-    day_last = agreed.groupBy("subject", "_day").agg(F.max_by("value", "assessed_at").alias("_last"))
+    day_last = agreed.groupBy("subject", "_day").agg(F.max_by("code", "assessed_at").alias("_last"))
     carried = day_last.select("subject", "_day", F.lag("_last").over(by_day).alias("_carried"))
-    previous = F.coalesce(F.lag("value").over(in_day), F.col("_carried"))
+    previous = F.coalesce(F.lag("code").over(in_day), F.col("_carried"))
     starts = (
         agreed.join(carried, ["subject", "_day"])
         .withColumn("_prev", previous)
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("value")))
-        .select("subject", "_day", "assessed_at", "value")
+        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("code")))
+        .select("subject", "_day", "assessed_at", "code")
     )
 
     day_first_start = starts.groupBy("subject", "_day").agg(F.min("assessed_at").alias("_first"))
@@ -96,7 +111,7 @@ def response_periods(assessments: DataFrame) -> DataFrame:
     next_start = F.coalesce(F.lead("assessed_at").over(in_day), F.col("_following"))
     return starts.join(following, ["subject", "_day"]).select(
         "subject",
-        F.col("value").alias("response"),
+        _decode(F.col("code")).alias("response"),
         F.col("assessed_at").alias("valid_from"),
         next_start.alias("valid_to"),
     )
