@@ -47,8 +47,13 @@ def broken_rules(populations: Sequence[str] = POPULATIONS) -> Column:
 
 
 def one_per_delivery(df: DataFrame) -> DataFrame:
-    """One row per ``delivery_id`` (copies are identical, so any one will do)."""
-    return df.dropDuplicates(["delivery_id"])
+    """One row per ``delivery_id``.
+
+    Rows sharing a ``delivery_id`` are whole copies, so removing duplicate
+    rows leaves one per delivery; grouping on the columns themselves keeps
+    the aggregation hash-based (no per-column buffers to sort).
+    """
+    return df.distinct()
 
 
 def arrival_order() -> Column:

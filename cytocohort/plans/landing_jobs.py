@@ -65,7 +65,7 @@ def negative_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed count below zero, one row per delivery and population."""
     df = read_deliveries(spark, folder)
     long = D.unpivot_wide(df.select("delivery_id", "sample", *POPULATIONS), ["delivery_id", "sample"])
-    return long.filter(F.col("count") < 0).dropDuplicates(["delivery_id", "population"])
+    return long.filter(F.col("count") < 0).distinct()
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,8 +222,8 @@ def repeated_delivery_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery ids that landed more than once."""
     return (
         read_deliveries(spark, folder)
-        .groupBy("delivery_id")
-        .agg(F.first("batch_file").alias("batch_file"), F.count(F.lit(1)).alias("copies"))
+        .groupBy("delivery_id", "batch_file")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
 
