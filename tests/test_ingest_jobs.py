@@ -40,6 +40,7 @@ def _wide(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+# made-up wide rows for the load rules: two subjects, three samples
 GOOD = [
     ("P1", "S1", "melanoma", 50, "M", "miraclib", "yes", "X1", "PBMC", 0, 1, 2, 3, 4, 5),
     ("P1", "S1", "melanoma", 50, "M", "miraclib", "yes", "X2", "PBMC", 7, 5, 4, 3, 2, None),

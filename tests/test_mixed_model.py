@@ -10,6 +10,7 @@ from cytocohort.operators.mixed_model import cell_statistics, fit_cells, random_
 
 
 def _balanced(seed=1, subjects=40, n=3, tau=2.0, sigma=1.0, effect=1.5):
+    # made-up repeated measurements with a known responder effect
     rng = np.random.default_rng(seed)
     rows = []
     for s in range(subjects):
@@ -64,6 +65,7 @@ def _dense_reml(y, X, groups, sigma2, tau2):
 
 
 def test_unbalanced_fit_is_the_dense_reml_maximum():
+    # made-up unbalanced measurements (one to four per subject)
     rng = np.random.default_rng(5)
     ys, xs, gs = [], [], []
     for s in range(25):

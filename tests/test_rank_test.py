@@ -89,6 +89,7 @@ def test_bucketed_running_sums_agree(spark):
     import random
 
     rnd = random.Random(7)
+    # made-up values for one population
     rows = [("p", rnd.choice(["yes", "no"]), round(rnd.uniform(0, 50), 3)) for _ in range(400)]
     df = spark.createDataFrame(rows, "population string, response string, value double")
     from pyspark.sql import functions as F
