@@ -8,7 +8,8 @@ below; the statistic of the first group is ``U = Σ a·(below_b + b/2)``, the
 tie term is ``Σ(t³ - t)`` with ``t = a + b``, and the k-th smallest value of a
 group is the smallest value whose running count reaches k. No observation is
 ever collected into a list, and everything after the histogram touches one
-row per distinct value.
+row per distinct value. U is summed as the exact integer 2U and converted to
+a double only at the end.
 """
 
 from __future__ import annotations
@@ -93,7 +94,8 @@ def compare_groups(
         F.sum(b).alias("n2"),
         F.sum(F.col("null_a")).alias("null1"),
         F.sum(F.col("null_b")).alias("null2"),
-        F.sum(a.cast("double") * (F.col("below_b") + b / 2.0)).alias("u"),
+        # 2U as an exact integer: doubles stop being exact once n1·n2 > 2^52
+        F.sum(a.cast("decimal(38,0)") * (F.col("below_b") * 2 + b).cast("decimal(38,0)")).alias("u2"),
         F.sum(t * t * t - t).alias("tie_term"),
     ]
     if medians:
@@ -101,7 +103,7 @@ def compare_groups(
             _median(value, F.when(a > 0, cum_a), F.col("total_a")).alias("median1"),
             _median(value, F.when(b > 0, cum_b), F.col("total_b")).alias("median2"),
         ]
-    stats = ranked.groupBy(*keys).agg(*aggs)
+    stats = ranked.groupBy(*keys).agg(*aggs).withColumn("u", (F.col("u2") / 2).cast("double"))
     u = F.col("u")
     if missing == "propagate":
         u = F.when((F.col("null1") == 0) & (F.col("null2") == 0), u)
