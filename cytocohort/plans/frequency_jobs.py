@@ -278,3 +278,10 @@ def cohort_attrition(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAUL
     return rows.groupBy("s.step_order", "s.step").agg(
         F.count_distinct("subject").alias("subjects"), F.count_distinct("sample").alias("samples")
     )
+
+
+def baseline_page(
+    spark: SparkSession, folder: str, page: int = 1, page_size: int = 50, cfg: StudyConfig = DEFAULT_STUDY
+) -> DataFrame:
+    """One numbered page of the baseline cohort samples in sample order."""
+    return numbered_page(C.baseline_samples(read_store(spark, folder), cfg), ["sample"], page, page_size)

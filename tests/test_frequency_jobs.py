@@ -29,3 +29,16 @@ def test_job_matches_reference_sql(spark, small, name):
 def test_job_on_odd_rows(spark, odd, name):
     df = getattr(J, name)(spark, odd)
     assert_matches_sql(df, odd, reference_sql(name))
+
+
+def test_baseline_pages_cover_the_listing_once(spark, small):
+    from oracle import duck_rows
+
+    _, rows = duck_rows(small, reference_sql("baseline_samples"))
+    expected = sorted((r[0] for r in rows), key=lambda x: x.encode())
+    seen = []
+    for page in range(1, len(expected) // 100 + 2):
+        got = J.baseline_page(spark, small, page=page, page_size=100).orderBy("row_number").collect()
+        assert [r["row_number"] for r in got] == list(range((page - 1) * 100 + 1, (page - 1) * 100 + 1 + len(got)))
+        seen += [r["sample"] for r in got]
+    assert seen == expected
