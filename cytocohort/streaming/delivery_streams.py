@@ -25,7 +25,12 @@ LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
-    """The landed rows of ``landing_dir`` as a stream, repeated copies dropped."""
+    """The landed rows of ``landing_dir`` as a stream, repeated copies dropped.
+
+    ``files_per_trigger`` bounds a micro-batch; size it so a batch of landed
+    files fits comfortably in the executors (it is recorded in the checkpoint
+    only as progress, so it can change between runs).
+    """
     return (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -62,15 +67,17 @@ def _counter(
     return state.drop("batch_id")
 
 
-def delivery_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def delivery_counts(
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+) -> DataFrame:
     """Running rows and distinct samples per project and UTC arrival day."""
     day = utc_date("received_at").alias("received_day")
     rows = _counter(
-        spark, landing_stream(spark, landing_dir), [F.col("project"), day],
+        spark, landing_stream(spark, landing_dir, files_per_trigger), [F.col("project"), day],
         [F.count(F.lit(1)).alias("rows")], state_dir, "rows",
     )
     sample_stream = (
-        landing_stream(spark, landing_dir)
+        landing_stream(spark, landing_dir, files_per_trigger)
         .filter(F.col("sample").isNotNull())
         .select("project", utc_date("received_at").alias("received_day"), "sample")
         .dropDuplicates(["project", "received_day", "sample"])
@@ -86,7 +93,9 @@ def delivery_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> Da
     )
 
 
-def quality_counters(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def quality_counters(
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+) -> DataFrame:
     """Running invalid-row counts per UTC arrival hour and rule."""
     negative = F.lit(False)
     for p in POPULATIONS:
@@ -97,7 +106,7 @@ def quality_counters(spark: SparkSession, landing_dir: str, state_dir: str) -> D
         F.when(negative, F.lit("negative_count")),
         F.when(F.col("response").isNotNull() & ~F.col("response").isin("yes", "no"), F.lit("bad_response")),
     )
-    broken = landing_stream(spark, landing_dir).select(
+    broken = landing_stream(spark, landing_dir, files_per_trigger).select(
         utc_hour("received_at").alias("received_hour"),
         F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"),
     )
@@ -108,10 +117,12 @@ def quality_counters(spark: SparkSession, landing_dir: str, state_dir: str) -> D
     return out.select("received_hour", "rule", F.col("violations").cast("bigint").alias("violations"))
 
 
-def late_rows(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def late_rows(
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+) -> DataFrame:
     """Per project and arrival month: rows, rows later than 30 days, largest lag."""
     lag = micros_between("received_at", "collected_at")
-    rows = landing_stream(spark, landing_dir).select(
+    rows = landing_stream(spark, landing_dir, files_per_trigger).select(
         "project",
         utc_month("received_at").alias("received_month"),
         (lag > LATE_AFTER_MICROS).cast("int").alias("late"),
@@ -138,7 +149,9 @@ def _batch_winners(batch: DataFrame) -> DataFrame:
     return D.winning_samples(D.valid_rows(batch))
 
 
-def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str) -> dict[str, DataFrame]:
+def ingest_stream(
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+) -> dict[str, DataFrame]:
     """Stream landed rows into a log of winning deliveries and a quarantine.
 
     Each micro-batch logs its own latest valid row per sample and its invalid
@@ -148,7 +161,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str) -> dict
     logged since the previous one. Returns the current subjects, samples and
     counts.
     """
-    stream = landing_stream(spark, landing_dir)
+    stream = landing_stream(spark, landing_dir, files_per_trigger)
     path = f"{state_dir}/ingest"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -173,17 +186,20 @@ def ingest_stream(spark: SparkSession, landing_dir: str, state_dir: str) -> dict
     }
 
 
-def ingested_counts(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def ingested_counts(
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+) -> DataFrame:
     """sample, subject, project, population, count of the streamed store."""
-    return D.store_counts_view(ingest_stream(spark, landing_dir, state_dir))
+    return D.store_counts_view(ingest_stream(spark, landing_dir, state_dir, files_per_trigger))
 
 
 def cohort_response_counts(
     spark: SparkSession, landing_dir: str, state_dir: str,
     condition: str = "melanoma", treatment: str = "miraclib", sample_type: str = "PBMC",
+    files_per_trigger: int = 16,
 ) -> DataFrame:
     """Study-cohort subjects per response in the streamed store (null is a group)."""
-    tables = ingest_stream(spark, landing_dir, state_dir)
+    tables = ingest_stream(spark, landing_dir, state_dir, files_per_trigger)
     typed = tables["samples"].filter(F.col("sample_type") == sample_type).select("subject").distinct()
     cohort = tables["subjects"].filter(
         (F.col("condition") == condition) & (F.col("treatment") == treatment)
