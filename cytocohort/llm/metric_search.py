@@ -15,9 +15,7 @@ answer can list, and equal queries share their answer.
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,7 @@ from .staging import staged
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
-PAGE = 256
+PAGE = 1024
 FANOUT = 16
 #: Distances are rounded; bounds give way by this share so as to lose nothing.
 SLACK = 1e-9
@@ -42,8 +40,8 @@ class Node:
     center: int
     radius: float
     from_parent: float
-    nodes: list[Node] = field(default_factory=list)
-    rows: np.ndarray | None = None
+    nodes: list[int] = field(default_factory=list)
+    rows: np.ndarray | None = None  # of a page, by distance from the centre
     from_center: np.ndarray | None = None
 
 
@@ -51,69 +49,88 @@ class MTree:
     """An M-tree over vectors, searched for the largest inner products."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        squares = np.einsum("ij,ij->i", vectors, vectors)
+        order = np.argsort(ids)
+        self.ids, self.vectors = ids[order], vectors[order]
+        squares = np.einsum("ij,ij->i", vectors, vectors)[order]
         self.square = float(squares.max())
         self.lift = np.sqrt(self.square - squares)
-        self.squares = squares
-        self.root = self._node(np.arange(len(ids)), 0, None)
+        self.nodes: list[Node] = []
+        self._add(np.arange(len(ids)), 0, 0.0)
 
     def _distances(self, center: int, rows: np.ndarray) -> np.ndarray:
         inner = self.vectors[rows] @ self.vectors[center] + self.lift[rows] * self.lift[center]
         return np.sqrt(np.maximum(0.0, 2 * (self.square - inner)))
 
-    def _node(self, rows: np.ndarray, center: int, parent: int | None) -> Node:
+    def _add(self, rows: np.ndarray, center: int, from_parent: float) -> int:
         far = self._distances(center, rows)
-        up = 0.0 if parent is None else float(self._distances(parent, np.array([center]))[0])
-        node = Node(center, float(far.max()), up)
+        node = Node(center, float(far.max()), from_parent)
+        self.nodes.append(node)
+        place = len(self.nodes) - 1
         if len(rows) <= PAGE:
-            node.rows, node.from_center = rows, far
-            return node
-        # centres that lie far apart, then every vector under its nearest
-        centers, nearest, owner = [center], far.copy(), np.zeros(len(rows), int)
-        while len(centers) < FANOUT and nearest.max() > 0:
-            centers.append(int(rows[nearest.argmax()]))
-            far = self._distances(centers[-1], rows)
-            owner[far < nearest] = len(centers) - 1
-            nearest = np.minimum(nearest, far)
+            by_distance = np.argsort(far)
+            node.rows, node.from_center = rows[by_distance], far[by_distance]
+            return place
+        # every vector goes under the nearest of some of them
+        centers = rows[:: -(-len(rows) // FANOUT)]
+        owner = np.argmin([self._distances(c, rows) for c in centers], axis=0)
         parts = [rows[owner == i] for i in range(len(centers))]
         if max(map(len, parts)) == len(rows):  # nothing tells them apart
-            parts = np.array_split(rows, -(-len(rows) // PAGE))
-            centers = [center] * len(parts)
-        node.nodes = [self._node(p, c, center) for p, c in zip(parts, centers, strict=True) if len(p)]
-        return node
-
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and ids of the k largest products, equal ones by smaller id."""
-        base = float(query @ query) + self.square
-        scores, ids, reach = np.zeros(0), np.zeros(0, np.int64), np.inf
-
-        def distance(row: int) -> float:
-            return float(np.sqrt(max(0.0, base - 2 * (query @ self.vectors[row]))))
-
-        order = count()
-        waiting = [(0.0, next(order), self.root, distance(self.root.center))]
-        while waiting:
-            least, _, node, off = heapq.heappop(waiting)
-            if least > reach:
+            parts = np.array_split(rows, len(centers))
+        for part, c in zip(parts, centers.tolist(), strict=True):
+            if len(part):
+                node.nodes.append(self._add(part, c, float(self._distances(center, np.array([c]))[0])))
+        return place
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and score of each query's k largest products, equal
+        ones by smaller id.
+
+        Every query visits its own nodes best first; those that open the same
+        node at the same time share the work.
+        """
+        n, base = len(self.ids), np.einsum("ij,ij->i", queries, queries) + self.square
+        # a score and its id as one number that sorts by both
+        none = np.iinfo(np.int64).min
+        best = np.full((len(queries), k), none)
+        reach = np.full(len(queries), np.inf)
+        least = np.full((len(queries), len(self.nodes)), np.inf)
+        off = np.zeros_like(least)
+
+        def offer(who: np.ndarray, place: int) -> None:
+            node = self.nodes[place]
+            off[who, place] = np.sqrt(np.maximum(0.0, base[who] - 2 * (queries[who] @ self.vectors[node.center])))
+            least[who, place] = np.maximum(0.0, off[who, place] - node.radius)
+
+        offer(np.arange(len(queries)), 0)
+        while True:
+            nearest = least.argmin(axis=1)
+            bound = least[np.arange(len(queries)), nearest]
+            active = np.flatnonzero((bound <= reach) & np.isfinite(bound))
+            if not len(active):
                 break
-            if node.rows is not None:
-                rows = node.rows[np.abs(off - node.from_center) <= reach]
-                found = self.vectors[rows] @ query
-                scores, ids = np.concatenate([scores, found]), np.concatenate([ids, self.ids[rows]])
-                if len(ids) > k:
-                    best = np.lexsort((ids, -scores))[:k]
-                    scores, ids = scores[best], ids[best]
-                if len(ids) == k:
-                    reach = float(np.sqrt(max(0.0, base - 2 * scores[-1]))) * (1 + SLACK) + SLACK * base**0.5
-                continue
-            for child in node.nodes:
-                if abs(off - child.from_parent) - child.radius <= reach:
-                    own = distance(child.center)
-                    if own - child.radius <= reach:
-                        heapq.heappush(waiting, (max(0.0, own - child.radius), next(order), child, own))
-        best = np.lexsort((ids, -scores))
-        return scores[best], ids[best]
+            for place in np.unique(nearest[active]).tolist():
+                node, who = self.nodes[place], active[nearest[active] == place]
+                least[who, place] = np.inf
+                for child in node.nodes:
+                    inner = self.nodes[child]
+                    near = who[np.abs(off[who, place] - inner.from_parent) - inner.radius <= reach[who]]
+                    if len(near):
+                        offer(near, child)
+                if node.rows is None:
+                    continue
+                # the ring of the page that any of these queries can still use
+                low = np.searchsorted(node.from_center, (off[who, place] - reach[who]).min())
+                high = np.searchsorted(node.from_center, (off[who, place] + reach[who]).max(), side="right")
+                rows = node.rows[low:high]
+                scores = (queries[who] @ self.vectors[rows].T).astype(np.int64)
+                found = np.concatenate([best[who], scores * n + (n - 1 - rows)], axis=1)
+                best[who] = found = np.partition(found, -k, axis=1)[:, -k:]
+                last = found.min(axis=1)
+                room = np.sqrt(np.maximum(0.0, base[who] - 2.0 * (last // n)))
+                reach[who] = np.where(last == none, np.inf, room * (1 + SLACK) + SLACK * np.sqrt(base[who]))
+        who, column = np.nonzero(best != none)
+        found = best[who, column]
+        return who, self.ids[n - 1 - found % n], found // n
 
 
 _FOUND = pa.schema([("first_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -131,7 +148,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20, id_column: str
     ``is_query`` is a condition on ``vec_id``. Every row but the query's own is
     a candidate; equal scores go by the smaller id. Rows with a null id, a null
     or empty vector or a null component take no part, and vectors of different
-    lengths are not compared. Sums of products must stay under 2**53.
+    lengths are not compared. Sums of products must stay under 2**49.
     """
     usable = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull())
@@ -157,12 +174,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20, id_column: str
         if asks.all() or not asks.any():
             return None
         tree = MTree(ids[~asks], matrix[~asks])
-        found = [tree.search(q, k + 1) for q in matrix[asks]]
-        return {
-            "first_id": np.repeat(ids[asks], [len(f[1]) for f in found]),
-            "vec_id": np.concatenate([f[1] for f in found]),
-            "score": np.concatenate([f[0] for f in found]).astype(np.int64),
-        }
+        who, near, scores = tree.search(matrix[asks], k + 1)
+        return {"first_id": ids[asks][who], "vec_id": near, "score": scores}
 
     pairs = dealt(stored, shards, blocks, False).union(dealt(firsts, blocks, shards, True))
     found = map_groups(pairs, "pair", answer, _FOUND, "first_id long, vec_id long, score long")
