@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
+#: n-grams a task holds before it adds them to its counts.
+SETTLED_NGRAMS = 1_000_000
 
 
 @cache
@@ -58,16 +60,35 @@ def learn_profiles(labelled: DataFrame, text_column: str = "text", lang_column:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        held: dict[str, list[np.ndarray]] = {}
+        size = 0
+
+        def settle() -> None:
+            for lang, parts in held.items():
+                codes, counts = counted(np.sort(np.concatenate(parts)))
+                if lang in totals:
+                    codes, counts = (np.concatenate(x) for x in zip(totals[lang], (codes, counts), strict=True))
+                    order = np.argsort(codes, kind="stable")
+                    starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+                    codes, counts = codes[order][starts], np.add.reduceat(counts[order], starts) if len(codes) else counts
+                totals[lang] = codes, counts
+            held.clear()
+
         for batch in batches:
-            found: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
-                found.setdefault(lang.as_py(), []).append(ngrams(text.as_py()))
-            for lang, parts in found.items():
-                codes, counts = counted(np.sort(np.concatenate(parts)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts.astype(np.int64))],
-                    names=["lang", "ngram", "n"],
-                )
+                codes = ngrams(text.as_py())
+                held.setdefault(lang.as_py(), []).append(codes)
+                size += len(codes)
+                if size >= SETTLED_NGRAMS:
+                    settle()
+                    size = 0
+        settle()
+        for lang, (codes, counts) in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts.astype(np.int64))],
+                names=["lang", "ngram", "n"],
+            )
 
     texts = labelled.where(F.col(lang_column).isNotNull()).select(
         F.col(text_column).cast("string"), F.col(lang_column).cast("string")

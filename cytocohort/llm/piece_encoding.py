@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: Distinct words a task keeps before it starts its table anew (about 100 MB).
-TABLE_WORDS = 500_000
-SLICE_CHARACTERS = 2_000_000
+#: Distinct words a task keeps before it starts its table anew (about 70 MB).
+TABLE_WORDS = 300_000
+#: Characters of texts whose new words are segmented together.
+SLICE_CHARACTERS = 1_000_000
 
 
 class WordTable:
@@ -103,12 +104,27 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     A null text is encoded like an empty one: begin and end ids only.
     """
 
-    def encoded(texts: pd.Series) -> pd.Series:
-        ids = _word_table(model).encode(None if pd.isna(t) else t for t in texts)
-        return pd.Series([np.frombuffer(x, "<u4").astype(np.int32) for x in ids], dtype=object)
+    names = [id_column, "token_ids"]
 
-    to_ids = F.pandas_udf(encoded, "array<int>")
-    return docs.select(id_column, to_ids(F.col(text_column)).alias("token_ids"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _word_table(model)
+        for batch in batches:
+            held, row = [], 0
+            for ids in table.encode(text.as_py() for text in batch.column(1)):
+                held.append(ids)
+                if len(ids) >= SLICE_CHARACTERS or len(held) == 500:
+                    yield _id_lists(batch.column(0).slice(row, len(held)), held, names)
+                    held, row = [], row + len(held)
+            yield _id_lists(batch.column(0).slice(row), held, names)
+
+    id_type = docs.schema[id_column].dataType.simpleString()
+    return docs.select(id_column, F.col(text_column).cast("string")).mapInArrow(run, f"`{id_column}` {id_type}, token_ids array<int>")
+
+
+def _id_lists(rows: pa.Array, ids: list[bytes], names: list[str]) -> pa.RecordBatch:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+    return pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=names)
 
 
 def decode_ids(encoded: DataFrame, model: bytes, id_column: str = "doc_id", ids_column: str = "token_ids") -> DataFrame:
