@@ -199,7 +199,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     are rows of their own with a null response.
     """
     is_response = F.col("type").isin("response", "revisit")
-    links = staged(records.select("record_id", "type", "concurrent_to"))
+    # all but the responses' payloads, which are read once, at the end
+    small = F.when(~is_response | F.col("type").isNull(), F.col("payload")).alias("payload")
+    links = staged(records.select("record_id", "type", "target_uri", "concurrent_to", "headers", small))
     named = links.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b"))
     either = named.union(named.select("b", "a")).distinct()
     responses = links.where(is_response).select(F.col("record_id").alias("b")).distinct()
@@ -211,7 +213,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     owner = near.union(far).withColumnRenamed("a", "record_id")
     attached = (
-        records.where(~is_response | F.col("type").isNull())
+        links.where(~is_response | F.col("type").isNull())
         .join(owner, "record_id", "left")
         .withColumn("capture_id", F.coalesce("capture_id", "record_id"))
     )
