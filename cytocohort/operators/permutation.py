@@ -1,12 +1,12 @@
 """Permutation test of the difference in group medians.
 
-A random relabelling that keeps both group sizes sends, from every distinct
-value, a hypergeometrically distributed number of observations to the first
-group: the composition of the first group is a multivariate hypergeometric
-draw over the histogram. So a relabelling costs one pass over the distinct
-values, not over the observations. Values rounded to 0.01 give at most
-10,001 distinct values per group, so each population's histogram is
-bounded and can be handed to a task whole.
+A random relabelling keeps both group sizes. Only the two medians of a
+relabelling matter, so the histogram of distinct values is halved and the
+first group's share of each half is drawn, following only the halves that hold
+a median. The work of a draw grows with the logarithm of the number of values
+and of observations, and one method serves every size. Values rounded to 0.01
+give at most 10,001 distinct values per group, so each population's histogram
+is bounded and can be handed to a task whole.
 
 Relabellings are split into chunks; each (key, chunk) task draws its share
 with a seed derived from the key and the chunk, so a retried task draws the
@@ -38,31 +38,74 @@ def _median_twice(counts: np.ndarray, units: np.ndarray, n: int) -> np.ndarray:
     return units[lo] + units[hi]
 
 
-COUNT_METHOD_LIMIT = 5_000_000
+def _drawn_good(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many of ``wanted`` items drawn without replacement are good.
+
+    Every item gets a uniform key and those with the smallest keys are drawn.
+    The key range is halved until exactly the wanted number lies below the cut,
+    so the work grows with the logarithm of the pool, at any size.
+    """
+    good, bad, wanted = good.copy(), bad.copy(), wanted.copy()
+    drawn = np.zeros(len(good), np.int64)
+    live = np.arange(len(good))
+    while True:
+        whole = wanted[live] == good[live] + bad[live]
+        drawn[live[whole]] += good[live[whole]]
+        live = live[~whole & (wanted[live] > 0)]
+        if not len(live):
+            return drawn
+        low_good, low_bad = rng.binomial(good[live], 0.5), rng.binomial(bad[live], 0.5)
+        below = low_good + low_bad <= wanted[live]
+        drawn[live] += np.where(below, low_good, 0)
+        wanted[live] -= np.where(below, low_good + low_bad, 0)
+        good[live] = np.where(below, good[live] - low_good, low_good)
+        bad[live] = np.where(below, bad[live] - low_bad, low_bad)
+
+
+def _relabelled_medians(
+    units: np.ndarray, counts: np.ndarray, n_first: int, draws: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Twice both groups' medians in each of ``draws`` relabellings.
+
+    Only the medians matter, so the histogram is halved again and again, the
+    first group's share of each half is drawn, and only halves that hold a
+    median are followed.
+    """
+    below = np.concatenate([[0], np.cumsum(counts)])
+    sizes = (n_first, int(below[-1]) - n_first)
+    ranks = [(n + 1) // 2 for n in sizes] + [n // 2 + 1 for n in sizes]
+    found = np.zeros((4, draws), np.int64)
+    every = np.arange(draws)
+    # a range of values: its draws, the first group's part of it, and of what lies below
+    ranges = [(0, len(counts), every, np.full(draws, n_first), np.zeros(draws, np.int64))]
+    while ranges:
+        low, high, who, first, first_below = ranges.pop()
+        total = int(below[high] - below[low])
+        parts = ((first_below, first), (below[low] - first_below, total - first))
+        holds = [(start < ranks[t]) & (ranks[t] <= start + n) for t, (start, n) in enumerate(parts * 2)]
+        if high - low == 1:
+            for t in range(4):
+                found[t, who[holds[t]]] = units[low]
+            continue
+        kept = np.logical_or.reduce(holds)
+        who, first, first_below = who[kept], first[kept], first_below[kept]
+        if not len(who):
+            continue
+        middle = (low + high) // 2
+        left = int(below[middle] - below[low])
+        in_left = _drawn_good(rng, np.full(len(who), left), np.full(len(who), total - left), first)
+        ranges.append((middle, high, who, first - in_left, first_below + in_left))
+        ranges.append((low, middle, who, in_left, first_below))
+    return found[0] + found[2], found[1] + found[3]
 
 
 def exceedances(
     units: np.ndarray, counts: np.ndarray, n_first: int, observed_twice: int, draws: int, seed: int
 ) -> int:
     """How many of ``draws`` relabellings give |2·median1 − 2·median2| ≥ the
-    observed value. ``units`` are the distinct values in integer units.
-
-    The smaller group is drawn and the other is its complement. numpy's
-    counting sampler is fastest while the pooled size is moderate (its memory
-    grows with it); beyond that the per-value marginal sampler is used.
-    """
-    rng = np.random.default_rng(seed)
-    counts = counts.astype(np.int64)
-    n_total = int(counts.sum())
-    n_second = n_total - n_first
-    n_drawn = min(n_first, n_second)
-    method = "count" if n_total <= COUNT_METHOD_LIMIT else "marginals"
-    drawn = rng.multivariate_hypergeometric(counts, n_drawn, size=draws, method=method)
-    rest = counts[None, :] - drawn
-    first, second = (drawn, rest) if n_drawn == n_first else (rest, drawn)
-    m1 = _median_twice(first, units, n_first)
-    m2 = _median_twice(second, units, n_second)
-    return int((np.abs(m1 - m2) >= observed_twice).sum())
+    observed value. ``units`` are the distinct values in integer units."""
+    first, second = _relabelled_medians(units, counts.astype(np.int64), n_first, draws, np.random.default_rng(seed))
+    return int((np.abs(first - second) >= observed_twice).sum())
 
 
 def permutation_counts(
