@@ -145,14 +145,15 @@ def subject_level_statistics(spark: SparkSession, folder: str, cfg: StudyConfig
     """Responder comparison on one value per subject: the mean of its cohort
     percentages per population.
 
-    Means are exact decimals (hundredths summed as integers, divided with six
-    decimals), so two subjects with equal means tie exactly. Their number
+    Hundredths are summed as integers and divided once, so equal means tie
+    exactly and unequal ones stay apart. Their number
     grows with the subjects, so the running sums are bucketed by whole
     percent.
     """
     cohort = _cohort(spark, folder, cfg).filter(F.col("percentage").isNotNull())
+    hundredths = F.round(F.col("percentage") * 100).cast("bigint")
     per_subject = cohort.groupBy("population", "subject", "response").agg(
-        F.avg(F.col("percentage").cast("decimal(7,2)")).alias("value")
+        (F.sum(hundredths) / F.count("percentage") / 100).alias("value")
     )
     stats = compare_groups(
         per_subject, ["population"], "value", "response", cfg.first_group, cfg.second_group,
@@ -244,7 +245,7 @@ def population_shift_by_arm(
     compared between two treatment arms per later timepoint (rank test).
 
     Baseline: the mean of the subject's non-null day-0 percentages of the
-    same sample type. Changes are exact decimals, so equal changes tie; they
+    same sample type. Changes are one division of whole numbers, so equal changes tie; they
     are not bounded to a fixed set of values, so the running sums of the
     rank test are bucketed by whole percent.
     """
@@ -253,12 +254,14 @@ def population_shift_by_arm(
         store, C.cohort_sample_filter(cfg),
         (F.col("condition") == cfg.condition) & F.col("treatment").isin(*arms),
     ).filter(F.col("percentage").isNotNull() & F.col("time_from_treatment_start").isNotNull())
-    pct = F.col("percentage").cast("decimal(7,2)")
+    pct = F.round(F.col("percentage") * 100).cast("bigint")  # hundredths
     per_subject = Window.partitionBy("subject", "sample_type", "population")
-    baseline = F.avg(F.when(F.col("time_from_treatment_start") == cfg.baseline_time, pct)).over(per_subject)
+    at_start = F.when(F.col("time_from_treatment_start") == cfg.baseline_time, pct)
+    total, number = F.sum(at_start).over(per_subject), F.count(at_start).over(per_subject)
+    change = F.try_divide(pct * number - total, number) / 100
     changes = (
         freq.select("subject", "sample_type", "population", "treatment", "time_from_treatment_start",
-                    (pct - baseline).alias("change"))
+                    change.alias("change"))
         .filter((F.col("time_from_treatment_start") > cfg.baseline_time) & F.col("change").isNotNull())
     )
     stats = compare_groups(
