@@ -185,42 +185,48 @@ def _latest_batch_per_sample(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
 
-def incremental_frequencies(spark: SparkSession, folder: str, compact_every: int = 8) -> DataFrame:
+def _frequency_store(spark: SparkSession, folder: str) -> str:
+    """Where the stored frequency table lies; written once, from the stored counts."""
+    from ..sources.warehouse import Warehouse
+
+    path = job_folder(spark, "incremental_frequencies", table_path(folder, "count_deliveries"))
+    tables = Warehouse(spark, f"{path}/snapshots")
+    if tables.current_version() is None:
+        base = stored_summary(read_store(spark, folder)).select(
+            "sample", "population", "count", "total_count", "percentage", F.lit(-1).cast("bigint").alias("batch_id")
+        )
+        tables.publish({"rows": base, "upto": spark.createDataFrame([(-1,)], "upto bigint")})
+    return path
+
+
+def incremental_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute percentages only for the samples the deliveries touch.
 
-    The stored frequency table starts from the stored counts. Each run
-    appends the touched samples' recomputed rows as a new batch of a log, so
-    a run writes only those rows; the current table keeps, per sample, the
-    rows of the latest batch that touched it. Every ``compact_every`` runs
-    the current table is written out as a snapshot so reading it stays
-    proportional to the table. Returns the recomputed rows.
+    The first run writes the stored frequency table. Every run, the first
+    included, adds the touched samples' rows beside it, and readers
+    (:func:`current_frequencies`) prefer the latest rows of a sample.
+    Returns the recomputed rows. :func:`compact_frequencies` folds them in.
     """
     from ..streaming import log_sink
 
-    fresh = touched_frequencies(read_deliveries(spark, folder))
-    path = job_folder(spark, "incremental_frequencies", table_path(folder, "count_deliveries"))
+    path = _frequency_store(spark, folder)
     batch_id = log_sink.next_batch_id(spark, path, FREQUENCY_LOG_SCHEMA)
-    log_sink.batch_writer(f"{path}/log")(fresh, batch_id)
-    initial = stored_summary(read_store(spark, folder)).select(
-        "sample", "population", "count", "total_count", "percentage", F.lit(-1).cast("bigint").alias("batch_id")
-    )
-    log_sink.compacted(
-        spark, path, FREQUENCY_LOG_SCHEMA, _latest_batch_per_sample, every=compact_every, initial=initial
-    )
+    log_sink.batch_writer(f"{path}/log")(touched_frequencies(read_deliveries(spark, folder)), batch_id)
     return log_sink.read_log(spark, f"{path}/log", FREQUENCY_LOG_SCHEMA).filter(
         F.col("batch_id") == batch_id
     ).drop("batch_id")
 
 
-def current_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+def current_frequencies(spark: SparkSession, folder: str, compact: bool = False) -> DataFrame:
     """The stored frequency table as maintained by :func:`incremental_frequencies`."""
     from ..streaming import log_sink
 
-    path = job_folder(spark, "incremental_frequencies", table_path(folder, "count_deliveries"))
-    initial = stored_summary(read_store(spark, folder)).select(
-        "sample", "population", "count", "total_count", "percentage", F.lit(-1).cast("bigint").alias("batch_id")
-    )
     state = log_sink.compacted(
-        spark, path, FREQUENCY_LOG_SCHEMA, _latest_batch_per_sample, every=10**9, initial=initial
+        spark, _frequency_store(spark, folder), FREQUENCY_LOG_SCHEMA, _latest_batch_per_sample, every=1 if compact else 10**9
     )
     return state.drop("batch_id")
+
+
+def compact_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current frequency table anew, so that reading it needs no merge."""
+    return current_frequencies(spark, folder, compact=True)
