@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +47,7 @@ def statistics_csv_export(spark: SparkSession, folder: str, cfg: StudyConfig = D
     """Write the comparison table as one CSV part file with a header; read it back."""
     path = _out(spark, "statistics_csv_export", folder) + "/stats_summary"
     stats = comparison_table(C.cohort_frequencies(read_store(spark, folder), cfg), cfg)
-    write_csv(stats, path, single_file=True)
+    write_csv(stats.orderBy("population"), path, single_file=True)
     return read_csv_export(spark, path, STATISTICS_SCHEMA)
 
 
@@ -59,7 +58,8 @@ def per_project_summary_export(spark: SparkSession, folder: str) -> DataFrame:
     freq = FQ.relative_frequencies(store, extra=("project",))
     rows = freq.select("project", *FQ.SUMMARY_COLUMNS)
     path = _out(spark, "per_project_summary_export", folder) + "/summary_by_project"
-    write_csv(rows, path, partition_by=["project"])
+    # one task writes a project, or a few tasks a large one
+    write_csv(rows.hint("rebalance", "project"), path, partition_by=["project"])
     schema = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("project", T.StringType())])
     back = read_csv_export(spark, path, schema)
     return back.select("project", *FQ.SUMMARY_COLUMNS)
@@ -70,27 +70,17 @@ def analysis_run(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_ST
     responder comparison (also written as CSV), the baseline breakdowns and
     the mean baseline B-cell count. Returns the comparison table.
 
-    The frequency table feeds both the summary and the cohort, so it is
-    persisted (memory, then disk) for the duration of the job; losing an
-    executor only recomputes the lost blocks from the scans.
+    The summary and the cohort are computed apart: the cohort's filters reach
+    the scans, and no table as large as the input has to be kept.
     """
     out = _out(spark, "analysis_run", folder)
     store = read_store(spark, folder)
-    freq = FQ.relative_frequencies(store).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_csv(FQ.summary(freq), f"{out}/summary_table")
-        cohort = freq.filter(
-            (F.col("condition") == cfg.condition)
-            & (F.col("treatment") == cfg.treatment)
-            & (F.col("sample_type") == cfg.sample_type)
-        )
-        stats = comparison_table(cohort, cfg)
-        write_csv(stats, f"{out}/stats_summary", single_file=True)
-        baseline = C.baseline_samples(store, cfg)
-        write_csv(C.samples_per_project(baseline), f"{out}/baseline_samples_per_project", single_file=True)
-        write_csv(C.subjects_per(baseline, "response"), f"{out}/baseline_subjects_per_response", single_file=True)
-        write_csv(C.subjects_per(baseline, "sex"), f"{out}/baseline_subjects_per_sex", single_file=True)
-        write_csv(C.mean_baseline_count(store), f"{out}/avg_b_cell", single_file=True)
-    finally:
-        freq.unpersist()
+    write_csv(FQ.stored_summary(store), f"{out}/summary_table")
+    stats = comparison_table(C.cohort_frequencies(store, cfg), cfg)
+    write_csv(stats.orderBy("population"), f"{out}/stats_summary", single_file=True)
+    baseline = C.baseline_samples(store, cfg)
+    write_csv(C.samples_per_project(baseline).orderBy("project"), f"{out}/baseline_samples_per_project", single_file=True)
+    write_csv(C.subjects_per(baseline, "response").orderBy("response"), f"{out}/baseline_subjects_per_response", single_file=True)
+    write_csv(C.subjects_per(baseline, "sex").orderBy("sex"), f"{out}/baseline_subjects_per_sex", single_file=True)
+    write_csv(C.mean_baseline_count(store), f"{out}/avg_b_cell", single_file=True)
     return read_csv_export(spark, f"{out}/stats_summary", STATISTICS_SCHEMA)
