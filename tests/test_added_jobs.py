@@ -7,30 +7,31 @@ import math
 import pytest
 from brute import median, p_value, u_statistic
 from oracle import duck_rows
+from study_rows import observations
 
 from cytocohort.plans import landing_jobs as L
 from cytocohort.plans import statistics_jobs as S
 
-CHANGES_SQL = """
-WITH j AS (
-  SELECT s.subject, s.sample_type, s.time_from_treatment_start AS t, c.population, su.treatment, c.count,
-         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
-  FROM population_counts c JOIN collected_samples s ON c.sample = s.sample
-  JOIN enrolled_subjects su ON s.subject = su.subject
-  WHERE su.condition = 'melanoma' AND su.treatment IN ('miraclib', 'phauximab') AND s.sample_type = 'PBMC'
-), f AS (
-  SELECT *, (20000 * count + total_count) // (2 * total_count) AS cents
-  FROM j WHERE count IS NOT NULL AND total_count > 0 AND t IS NOT NULL
-), b AS (
-  SELECT subject, sample_type, population, sum(cents) AS s, count(*) AS n FROM f WHERE t = 0 GROUP BY ALL
-)
-SELECT f.t, f.population, f.treatment, f.cents, b.s, b.n
-FROM f JOIN b USING (subject, sample_type, population) WHERE f.t > 0
-"""
+
+def _changes(folder):
+    """(day, population, treatment, hundredths, sum and number at baseline) per later observation."""
+    kept = [
+        o for o in observations(folder)
+        if o.subject["condition"] == "melanoma" and o.subject["treatment"] in ("miraclib", "phauximab")
+        and o.sample["sample_type"] == "PBMC" and o.hundredths is not None and o.sample["time_from_treatment_start"] is not None
+    ]
+    start: dict = {}
+    for o in kept:
+        if o.sample["time_from_treatment_start"] == 0:
+            start.setdefault((o.sample["subject"], o.population), []).append(o.hundredths)
+    for o in kept:
+        first = start.get((o.sample["subject"], o.population))
+        if o.sample["time_from_treatment_start"] > 0 and first:
+            yield o.sample["time_from_treatment_start"], o.population, o.subject["treatment"], o.hundredths, sum(first), len(first)
 
 
 def test_shift_by_arm_matches_brute_force(spark, small):
-    _, rows = duck_rows(small, CHANGES_SQL)
+    rows = list(_changes(small))
     groups: dict = {}
     for t, pop, arm, cents, s, n in rows:
         change = (cents * n - s) / (100 * n)  # exact rational, as a float for comparison
@@ -110,18 +111,11 @@ def test_share_correlations_match_numpy(spark, small):
 
     from cytocohort.plans import statistics_jobs as S2
 
-    _, rows = duck_rows(small, """
-        WITH j AS (
-          SELECT c.sample, su.response, c.population, c.count,
-                 CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
-          FROM population_counts c JOIN collected_samples s ON c.sample = s.sample
-          JOIN enrolled_subjects su ON s.subject = su.subject
-          WHERE su.condition = 'melanoma' AND su.treatment = 'miraclib' AND s.sample_type = 'PBMC'
-            AND su.response IN ('yes', 'no'))
-        SELECT sample, response, population,
-               CASE WHEN count IS NOT NULL AND total_count > 0
-                    THEN ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 END
-        FROM j""")
+    rows = [
+        (o.sample["sample"], o.subject["response"], o.population, o.percentage)
+        for o in observations(small)
+        if o.in_cohort and o.subject["response"] in ("yes", "no")
+    ]
     shares: dict = {}
     for sample, resp, pop, v in rows:
         shares.setdefault((resp, sample), {})[pop] = v

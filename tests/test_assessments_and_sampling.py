@@ -7,7 +7,8 @@ import itertools
 
 import numpy as np
 import pytest
-from oracle import assert_matches_sql, duck_rows
+from oracle import assert_matches_sql
+from study_rows import observations
 
 from cytocohort.plans import assessment_jobs as A
 from cytocohort.plans import reference_sql
@@ -21,24 +22,11 @@ def test_job_matches_reference_sql(spark, name, which, request):
     assert_matches_sql(getattr(A, name)(spark, folder), folder, reference_sql(name))
 
 
-COHORT = """
-WITH j AS (
-  SELECT s.sample, su.response, c.population, c.count,
-         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
-  FROM population_counts c JOIN collected_samples s ON c.sample = s.sample
-  JOIN enrolled_subjects su ON s.subject = su.subject
-  WHERE su.condition = 'melanoma' AND su.treatment = 'miraclib' AND s.sample_type = 'PBMC'
-)
-SELECT population, response, ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 AS percentage
-FROM j WHERE count IS NOT NULL AND total_count > 0 AND response IN ('yes', 'no')
-"""
-
-
 def _groups(folder):
-    _, rows = duck_rows(folder, COHORT)
     out: dict = {}
-    for pop, resp, v in rows:
-        out.setdefault((pop, resp), []).append(v)
+    for o in observations(folder):
+        if o.in_cohort and o.percentage is not None and o.subject["response"] in ("yes", "no"):
+            out.setdefault((o.population, o.subject["response"]), []).append(o.percentage)
     return out
 
 

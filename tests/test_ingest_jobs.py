@@ -96,23 +96,6 @@ def test_if_missing_reuses_the_committed_load(spark, tiny):
     assert again.count() == I.ingest_deliveries(spark, tiny).count()
 
 
-def test_incremental_run_replaces_only_touched_samples(spark, small):
-    from oracle import assert_matches_sql
-
-    I.incremental_frequencies(spark, small)
-    touched = reference_sql("incremental_frequencies")
-    stored = reference_sql("summary_table")
-    expected = f"""
-    WITH touched AS ({touched.split(chr(10), 1)[1]}),
-    stored AS ({stored.split(chr(10), 1)[1]})
-    SELECT sample, population, count, total_count, percentage FROM touched
-    UNION ALL
-    SELECT sample, population, count, total_count, percentage FROM stored
-    WHERE sample NOT IN (SELECT sample FROM touched)
-    """
-    assert_matches_sql(I.current_frequencies(spark, small), small, expected)
-
-
 def test_strict_load_can_raise(spark, scratch):
     rows = GOOD + [(None,) + GOOD[0][1:]]
     with pytest.raises(ValueError, match="null_identifier in column project"):

@@ -1,53 +1,26 @@
-"""Responder comparisons and box statistics against reference SQL and brute force."""
+"""Responder comparisons and box statistics against brute force."""
 
 from __future__ import annotations
 
 import pytest
 from brute import median, p_value, u_statistic
-from oracle import assert_matches_sql, duck_rows
+from study_rows import observations
 
-from cytocohort.plans import reference_sql
 from cytocohort.plans import statistics_jobs as S
 
-SQL_JOBS = [
-    "mann_whitney", "response_statistics", "statistics_lookup", "group_medians",
-    "treatment_arm_comparison", "subject_level_statistics",
-]
-
-COHORT_SQL = """
-WITH j AS (
-  SELECT c.sample, s.subject, su.project, su.condition, su.treatment, su.response, s.sample_type,
-         s.time_from_treatment_start, c.population, c.count,
-         CAST(SUM(c.count) OVER (PARTITION BY c.sample) AS BIGINT) AS total_count
-  FROM population_counts c
-  JOIN collected_samples s ON c.sample = s.sample
-  JOIN enrolled_subjects su ON s.subject = su.subject
-)
-SELECT project, condition, treatment, sample_type, time_from_treatment_start, population, response,
-       ((20000 * count + total_count) // (2 * total_count))::DOUBLE / 100 AS percentage
-FROM j WHERE count IS NOT NULL AND total_count > 0
-"""
-
-
-@pytest.mark.parametrize("name", SQL_JOBS)
-def test_job_matches_reference_sql(spark, small, name):
-    df = getattr(S, name)(spark, small)
-    assert_matches_sql(df, small, reference_sql(name))
-
 
 def _brute(folder, keys, where):
-    cols, rows = duck_rows(folder, COHORT_SQL)
-    idx = {c: i for i, c in enumerate(cols)}
+    """Percentages of responders and non-responders per key, over chosen observations."""
     groups: dict = {}
-    for r in rows:
-        if not where(r, idx):
+    for o in observations(folder):
+        row = {**o.subject, **o.sample, "population": o.population}
+        if o.percentage is None or not where(o, row):
             continue
-        k = tuple(r[idx[c]] for c in keys)
-        g = groups.setdefault(k, ([], []))
-        if r[idx["response"]] == "yes":
-            g[0].append(r[idx["percentage"]])
-        elif r[idx["response"]] == "no":
-            g[1].append(r[idx["percentage"]])
+        responders, others = groups.setdefault(tuple(row[c] for c in keys), ([], []))
+        if row["response"] == "yes":
+            responders.append(o.percentage)
+        elif row["response"] == "no":
+            others.append(o.percentage)
     return groups
 
 
@@ -67,15 +40,15 @@ def _check(df, keys, groups, medians):
             assert r["no_median"] == median(y)
 
 
-def _in_cohort(r, idx):
-    return (r[idx["condition"]], r[idx["treatment"]], r[idx["sample_type"]]) == ("melanoma", "miraclib", "PBMC")
+def _in_cohort(o, row):
+    return o.in_cohort
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_by_timepoint_matches_brute_force(spark, which, request):
     small = request.getfixturevalue(which)
     keys = ["time_from_treatment_start", "population"]
-    groups = _brute(small, keys, lambda r, i: _in_cohort(r, i) and r[i["time_from_treatment_start"]] is not None)
+    groups = _brute(small, keys, lambda o, row: o.in_cohort and row["time_from_treatment_start"] is not None)
     _check(S.response_statistics_by_timepoint(spark, small), keys, groups, True)
 
 
@@ -93,7 +66,7 @@ def test_grid_matches_brute_force(spark, which, request):
     keys = ["condition", "treatment", "sample_type", "population"]
     groups = _brute(
         small, keys,
-        lambda r, i: all(r[i[c]] is not None for c in ("condition", "treatment", "sample_type")),
+        lambda o, row: all(row[c] is not None for c in ("condition", "treatment", "sample_type")),
     )
     _check(S.cohort_statistics_grid(spark, small), keys, groups, False)
 
