@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landed delivery files.
 
 Deliveries land as Parquet files in a folder; each job reads that folder as a
-stream (a bounded number of files per micro-batch), keeps its progress in a
+stream (a bounded number of bytes per micro-batch), keeps its progress in a
 checkpoint under ``state_dir`` and runs until every landed file is processed
 (``availableNow``), so rerunning a job after a stop resumes where it ended.
 
@@ -22,21 +22,27 @@ from ..operators import deliveries as D
 from . import log_sink
 
 LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
+BYTES_PER_TRIGGER = 64 << 30
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
-    """The landed rows of ``landing_dir`` as a stream, repeated copies dropped.
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """path, modificationTime, length of the files of a landing table; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    return files.select("path", "modificationTime", "length")
 
-    ``files_per_trigger`` bounds a micro-batch; size it so a batch of landed
-    files fits comfortably in the executors (it is recorded in the checkpoint
-    only as progress, so it can change between runs).
+
+def landing_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """The rows of a landing table as a stream, repeated copies dropped.
+
+    ``landing`` is a folder of Parquet files or a single file.
+    ``bytes_per_trigger`` bounds a micro-batch; it can change between runs.
     """
-    return (
-        spark.readStream.schema(DELIVERY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-        .dropDuplicates(["delivery_id"])
-    )
+    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("maxBytesPerTrigger", bytes_per_trigger)
+    parent, _, name = landing.rstrip("/").rpartition("/")
+    if not landed_files(spark, landing).where(F.col("path").endswith(f"/{name}")).isEmpty():
+        # a stream reads folders: take the file's folder, and this file only
+        reader, landing = reader.option("pathGlobFilter", name), parent
+    return reader.parquet(landing).dropDuplicates(["delivery_id"])
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str) -> None:
@@ -68,16 +74,16 @@ def _counter(
 
 
 def delivery_counts(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+    spark: SparkSession, landing_dir: str, state_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Running rows and distinct samples per project and UTC arrival day."""
     day = utc_date("received_at").alias("received_day")
     rows = _counter(
-        spark, landing_stream(spark, landing_dir, files_per_trigger), [F.col("project"), day],
+        spark, landing_stream(spark, landing_dir, bytes_per_trigger), [F.col("project"), day],
         [F.count(F.lit(1)).alias("rows")], state_dir, "rows",
     )
     sample_stream = (
-        landing_stream(spark, landing_dir, files_per_trigger)
+        landing_stream(spark, landing_dir, bytes_per_trigger)
         .filter(F.col("sample").isNotNull())
         .select("project", utc_date("received_at").alias("received_day"), "sample")
         .dropDuplicates(["project", "received_day", "sample"])
@@ -94,7 +100,7 @@ def delivery_counts(
 
 
 def quality_counters(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+    spark: SparkSession, landing_dir: str, state_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Running invalid-row counts per UTC arrival hour and rule."""
     negative = F.lit(False)
@@ -106,7 +112,7 @@ def quality_counters(
         F.when(negative, F.lit("negative_count")),
         F.when(F.col("response").isNotNull() & ~F.col("response").isin("yes", "no"), F.lit("bad_response")),
     )
-    broken = landing_stream(spark, landing_dir, files_per_trigger).select(
+    broken = landing_stream(spark, landing_dir, bytes_per_trigger).select(
         utc_hour("received_at").alias("received_hour"),
         F.explode(F.filter(rules, lambda x: x.isNotNull())).alias("rule"),
     )
@@ -118,11 +124,11 @@ def quality_counters(
 
 
 def late_rows(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+    spark: SparkSession, landing_dir: str, state_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Per project and arrival month: rows, rows later than 30 days, largest lag."""
     lag = micros_between("received_at", "collected_at")
-    rows = landing_stream(spark, landing_dir, files_per_trigger).select(
+    rows = landing_stream(spark, landing_dir, bytes_per_trigger).select(
         "project",
         utc_month("received_at").alias("received_month"),
         (lag > LATE_AFTER_MICROS).cast("int").alias("late"),
@@ -150,7 +156,7 @@ def _batch_winners(batch: DataFrame) -> DataFrame:
 
 
 def ingest_stream(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+    spark: SparkSession, landing_dir: str, state_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> dict[str, DataFrame]:
     """Stream landed rows into a log of winning deliveries and a quarantine.
 
@@ -161,7 +167,7 @@ def ingest_stream(
     logged since the previous one. Returns the current subjects, samples and
     counts.
     """
-    stream = landing_stream(spark, landing_dir, files_per_trigger)
+    stream = landing_stream(spark, landing_dir, bytes_per_trigger)
     path = f"{state_dir}/ingest"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -187,19 +193,19 @@ def ingest_stream(
 
 
 def ingested_counts(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 16
+    spark: SparkSession, landing_dir: str, state_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """sample, subject, project, population, count of the streamed store."""
-    return D.store_counts_view(ingest_stream(spark, landing_dir, state_dir, files_per_trigger))
+    return D.store_counts_view(ingest_stream(spark, landing_dir, state_dir, bytes_per_trigger))
 
 
 def cohort_response_counts(
     spark: SparkSession, landing_dir: str, state_dir: str,
     condition: str = "melanoma", treatment: str = "miraclib", sample_type: str = "PBMC",
-    files_per_trigger: int = 16,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Study-cohort subjects per response in the streamed store (null is a group)."""
-    tables = ingest_stream(spark, landing_dir, state_dir, files_per_trigger)
+    tables = ingest_stream(spark, landing_dir, state_dir, bytes_per_trigger)
     typed = tables["samples"].filter(F.col("sample_type") == sample_type).select("subject").distinct()
     cohort = tables["subjects"].filter(
         (F.col("condition") == condition) & (F.col("treatment") == treatment)

@@ -19,7 +19,7 @@ def duck_rows(folder: str, sql: str):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isfile(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
