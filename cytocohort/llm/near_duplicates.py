@@ -256,8 +256,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shingles is at least 75 % of the union; ``component_id`` is the smallest id
     reachable over links, and that document is kept. A-Z count as a-z. Texts
     without words, and null texts, are linked with nothing. Rows without an id
-    are left out; rows with equal ids are one document, by their first text in
-    order.
+    are left out. Ids must be distinct; a whole row that repeats is returned
+    again with the same group.
     """
     docs = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
