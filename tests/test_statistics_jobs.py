@@ -109,3 +109,18 @@ def test_box_example(spark):
     df = spark.createDataFrame([("p", float(v)) for v in (1, 2, 3, 4, 5, 20)], "g string, v double")
     r = box_statistics(df, ["g"], "v").collect()[0]
     assert (r["q1"], r["median"], r["q3"], r["lower_whisker"], r["upper_whisker"]) == (2.0, 3.5, 5.0, 1.0, 5.0)
+
+
+def test_subject_means_match_brute_force(spark, small):
+    from fractions import Fraction
+
+    shares: dict = {}
+    for o in observations(small):
+        if o.in_cohort and o.hundredths is not None and o.subject["response"] in ("yes", "no"):
+            shares.setdefault((o.population, o.subject["response"], o.subject["subject"]), []).append(o.hundredths)
+    means: dict = {}
+    for (population, response, _), values in shares.items():
+        means.setdefault((population, response), []).append(Fraction(sum(values), len(values)))
+    for r in S.subject_level_statistics(spark, small).collect():
+        yes, no = means[r["population"], "yes"], means[r["population"], "no"]
+        assert (r["n_yes"], r["n_no"], r["u"]) == (len(yes), len(no), u_statistic(yes, no))
