@@ -82,7 +82,8 @@ def group_medians(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_S
     return stats.select("population", F.inline(groups)).select("population", "response", "n", "median")
 
 
-def _grouped_comparison(obs: DataFrame, keys: list[str], cfg: StudyConfig, medians: bool) -> DataFrame:
+def grouped_comparison(obs: DataFrame, keys: list[str], cfg: StudyConfig, medians: bool) -> DataFrame:
+    """Responder comparison per key, missing percentages left out."""
     stats = compare_groups(
         obs, keys, "percentage", "response", cfg.first_group, cfg.second_group, medians=medians
     )
@@ -99,7 +100,7 @@ def response_statistics_by_timepoint(
     obs = _cohort(spark, folder, cfg).filter(
         F.col("time_from_treatment_start").isNotNull() & F.col("percentage").isNotNull()
     )
-    return _grouped_comparison(obs, ["time_from_treatment_start", "population"], cfg, True)
+    return grouped_comparison(obs, ["time_from_treatment_start", "population"], cfg, True)
 
 
 def response_statistics_by_project(
@@ -107,7 +108,7 @@ def response_statistics_by_project(
 ) -> DataFrame:
     """Responder comparison per subject project and population."""
     obs = _cohort(spark, folder, cfg, ("project",)).filter(F.col("percentage").isNotNull())
-    return _grouped_comparison(obs, ["project", "population"], cfg, True)
+    return grouped_comparison(obs, ["project", "population"], cfg, True)
 
 
 def cohort_statistics_grid(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
@@ -118,7 +119,7 @@ def cohort_statistics_grid(spark: SparkSession, folder: str, cfg: StudyConfig =
         F.col("sample_type").isNotNull(),
         F.col("condition").isNotNull() & F.col("treatment").isNotNull(),
     ).filter(F.col("percentage").isNotNull())
-    return _grouped_comparison(obs, ["condition", "treatment", "sample_type", "population"], cfg, False)
+    return grouped_comparison(obs, ["condition", "treatment", "sample_type", "population"], cfg, False)
 
 
 def treatment_arm_comparison(
