@@ -53,11 +53,17 @@ def cohort_populations(cohort: DataFrame) -> DataFrame:
 
 
 def overview_metrics(frequencies: DataFrame) -> DataFrame:
-    """Distinct samples, subjects and populations of frequency rows."""
-    return frequencies.agg(
-        F.count_distinct("sample").alias("total_samples"),
+    """Distinct samples, subjects and populations of frequency rows.
+
+    Rows are first reduced to one per sample, by which they are partitioned.
+    """
+    per_sample = frequencies.groupBy("sample").agg(
+        F.max("subject").alias("subject"), F.sort_array(F.collect_set("population")).alias("panel")
+    )
+    return per_sample.agg(
+        F.count("sample").alias("total_samples"),
         F.count_distinct("subject").alias("total_subjects"),
-        F.count_distinct("population").alias("cell_populations"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("panel")))).cast("bigint").alias("cell_populations"),
     )
 
 
@@ -146,7 +152,7 @@ def mean_baseline_count(
         "sample", "subject"
     )
     counts = store.counts.filter(F.col("population") == population).select("sample", "count")
-    rows = counts.join(samples, "sample").join(subjects, "subject")
+    rows = counts.join(samples.join(subjects, "subject"), "sample")
     return rows.agg(
         round_half_up_quotient(F.sum("count"), F.count("count"), 2).alias("avg_b_cell")
     )

@@ -152,12 +152,8 @@ def merge_into(stored: dict[str, DataFrame], delivered: dict[str, DataFrame]) ->
 
 def store_counts_view(tables: dict[str, DataFrame]) -> DataFrame:
     """sample, subject, project, population, count of a set of normalised tables."""
-    return (
-        tables["counts"]
-        .join(tables["samples"].select("sample", "subject"), "sample")
-        .join(tables["subjects"].select("subject", "project"), "subject")
-        .select("sample", "subject", "project", "population", "count")
-    )
+    owners = tables["samples"].select("sample", "subject").join(tables["subjects"].select("subject", "project"), "subject")
+    return tables["counts"].join(owners, "sample").select("sample", "subject", "project", "population", "count")
 
 
 def distinct_tuples(df: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -83,19 +83,15 @@ def cohort_frequencies(spark: SparkSession, folder: str, cfg: StudyConfig = DEFA
 def cohort_size(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
     """Distinct subjects and samples in the study cohort."""
     store = read_store(spark, folder)
-    samples = store.samples.filter(C.cohort_sample_filter(cfg)).select("sample", "subject")
-    subjects = store.subjects.filter(C.cohort_subject_filter(cfg)).select("subject")
-    rows = store.counts.select("sample").join(samples, "sample").join(subjects, "subject")
-    return C.cohort_size(rows)
+    samples = FQ.sample_attributes(store, C.cohort_sample_filter(cfg), C.cohort_subject_filter(cfg))
+    return C.cohort_size(samples.join(store.counts.select("sample"), "sample", "left_semi"))
 
 
 def cohort_populations(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
     """Distinct populations present in the study cohort."""
     store = read_store(spark, folder)
-    samples = store.samples.filter(C.cohort_sample_filter(cfg)).select("sample", "subject")
-    subjects = store.subjects.filter(C.cohort_subject_filter(cfg)).select("subject")
-    rows = store.counts.select("sample", "population").join(samples, "sample").join(subjects, "subject")
-    return C.cohort_populations(rows)
+    samples = FQ.sample_attributes(store, C.cohort_sample_filter(cfg), C.cohort_subject_filter(cfg))
+    return C.cohort_populations(store.counts.join(samples.select("sample"), "sample", "left_semi"))
 
 
 def baseline_samples(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
@@ -258,8 +254,8 @@ def cohort_attrition(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAUL
     samples of stored subjects, then the condition, the treatment, the sample
     type and the baseline timepoint (exact text).
 
-    Each sample is expanded into the steps it passes (at most five rows), so
-    one scan and one distinct aggregation cover every step.
+    Samples are counted by how many steps they pass, first per subject and
+    then over all, so one scan covers every step and no row is repeated.
     """
     steps = [
         ("stored", F.lit(True)),
@@ -268,16 +264,28 @@ def cohort_attrition(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAUL
         ("sample_type", F.col("sample_type") == cfg.sample_type),
         ("baseline", F.col("time_from_treatment_start") == cfg.baseline_time),
     ]
-    passed, entries = F.lit(True), []
-    for order, (name, cond) in enumerate(steps, start=1):
-        passed = passed & F.coalesce(cond, F.lit(False))
-        entries.append(F.when(passed, F.struct(F.lit(order).cast("bigint").alias("step_order"), F.lit(name).alias("step"))))
-    rows = FQ.sample_attributes(read_store(spark, folder)).select(
-        "sample", "subject", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("s")
+    passed, depth = F.lit(True), F.lit(0)
+    for _, holds in steps:
+        passed = passed & F.coalesce(holds, F.lit(False))
+        depth = depth + passed.cast("int")
+    numbered = list(enumerate((name for name, _ in steps), start=1))
+    per_subject = (
+        FQ.sample_attributes(read_store(spark, folder))
+        .select("subject", depth.alias("depth"))
+        .groupBy("subject")
+        .agg(F.max("depth").alias("depth"), *[F.count_if(F.col("depth") >= i).alias(name) for i, name in numbered])
     )
-    return rows.groupBy("s.step_order", "s.step").agg(
-        F.count_distinct("subject").alias("subjects"), F.count_distinct("sample").alias("samples")
+    totals = per_subject.agg(
+        *[F.struct(F.count_if(F.col("depth") >= i).alias("subjects"), F.sum(name).alias("samples")).alias(name) for i, name in numbered]
     )
+    rows = [
+        F.struct(
+            F.lit(i).cast("bigint").alias("step_order"), F.lit(name).alias("step"),
+            F.col(f"{name}.subjects").alias("subjects"), F.col(f"{name}.samples").alias("samples"),
+        )
+        for i, name in numbered
+    ]
+    return totals.select(F.inline(F.array(*rows))).filter(F.col("samples") > 0)
 
 
 def baseline_page(

@@ -144,7 +144,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("project").isNotNull() & F.col("known_project").isNull()).cast("int").alias("unknown_project"),
     )
     names = [name for name, _ in rules] + ["unknown_project"]
-    per_row = flagged.groupBy("delivery_id").agg(*[F.max(n).alias(n) for n in names])
+    # only rows that break a rule are shuffled
+    broken = flagged.filter(F.greatest(*names) == 1)
+    per_row = broken.groupBy("delivery_id").agg(*[F.max(n).alias(n) for n in names])
     row_rules = per_row.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
     dup = (

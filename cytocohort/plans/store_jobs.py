@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,20 +65,15 @@ def store_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 def report_datasets(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> dict[str, DataFrame]:
     """The datasets behind an overview, a comparison and a baseline page.
 
-    The frequency table is persisted (memory, then disk) because the overview,
-    the comparison and the box statistics all read it; the caller unpersists
-    ``frequencies`` when the pages are done.
+    The cohort is computed apart from the frequency table, so its filters reach
+    the scans and no table as large as the input has to be kept.
     """
     from ..operators.boxplot import box_outliers, box_statistics
     from .statistics_jobs import comparison_table
 
     store = read_store(spark, folder)
-    freq = FQ.relative_frequencies(store).persist(StorageLevel.MEMORY_AND_DISK)
-    cohort = freq.filter(
-        (F.col("condition") == cfg.condition)
-        & (F.col("treatment") == cfg.treatment)
-        & (F.col("sample_type") == cfg.sample_type)
-    )
+    freq = FQ.relative_frequencies(store)
+    cohort = C.cohort_frequencies(store, cfg)
     observations = cohort.filter(
         F.col("percentage").isNotNull() & F.col("response").isin(cfg.first_group, cfg.second_group)
     )
@@ -88,7 +82,7 @@ def report_datasets(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT
     return {
         "frequencies": freq,
         "overview": C.overview_metrics(freq),
-        "summary": FQ.summary(freq),
+        "summary": FQ.stored_summary(store),
         "populations": C.cohort_populations(cohort),
         "comparison": comparison_table(cohort, cfg),
         "boxes": boxes,
