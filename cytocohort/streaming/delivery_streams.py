@@ -5,9 +5,10 @@ stream (a bounded number of bytes per micro-batch), keeps its progress in a
 checkpoint under ``state_dir`` and runs until every landed file is processed
 (``availableNow``), so rerunning a job after a stop resumes where it ended.
 
-Repeated copies of a delivery row are dropped by ``dropDuplicates`` on
+Counts drop repeated copies of a delivery row by ``dropDuplicates`` on
 ``delivery_id``, whose keys live in the state store, so a copy arriving in a
-later file is still recognised. No watermark is used: rows received long
+later file is still recognised. The stored tables need no such state, as copies
+cannot change which delivery wins. No watermark is used: rows received long
 after collection must still count, and arrival order is not assumed.
 """
 
@@ -16,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DELIVERY_SCHEMA, POPULATIONS, SUBJECT_ATTRIBUTES
+from ..config import DELIVERY_SCHEMA, POPULATIONS
 from ..functions.calendar import MICROS_PER_DAY, micros_between, utc_date, utc_hour, utc_month, whole_days
 from ..operators import deliveries as D
+from ..sources.warehouse import Warehouse
 from . import log_sink
 
 LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
@@ -31,8 +33,8 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     return files.select("path", "modificationTime", "length")
 
 
-def landing_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
-    """The rows of a landing table as a stream, repeated copies dropped.
+def landed_rows(spark: SparkSession, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """The rows of a landing table as a stream, repeated copies included.
 
     ``landing`` is a folder of Parquet files or a single file.
     ``bytes_per_trigger`` bounds a micro-batch; it can change between runs.
@@ -42,7 +44,12 @@ def landing_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = B
     if not landed_files(spark, landing).where(F.col("path").endswith(f"/{name}")).isEmpty():
         # a stream reads folders: take the file's folder, and this file only
         reader, landing = reader.option("pathGlobFilter", name), parent
-    return reader.parquet(landing).dropDuplicates(["delivery_id"])
+    return reader.parquet(landing)
+
+
+def landing_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """The rows of a landing table as a stream, repeated copies dropped."""
+    return landed_rows(spark, landing, bytes_per_trigger).dropDuplicates(["delivery_id"])
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str) -> None:
@@ -145,51 +152,53 @@ def late_rows(
     )
 
 
-WINNER_COLUMNS = [
-    "delivery_id", "received_at", "sample", "subject", "sample_type", "time_from_treatment_start",
-    *SUBJECT_ATTRIBUTES, *POPULATIONS,
-]
+STORE_TABLES = ("projects", "subjects", "samples", "counts")
+
+
+def store_writer(path: str):
+    """A ``foreachBatch`` function that merges each batch into the stored tables.
+
+    The latest valid delivery of each sample, among those stored and those of
+    the batch, decides the four tables. They are written together as version
+    ``batch_id + 1`` under ``path/tables``; a batch whose version is committed
+    already changes nothing when it is replayed. Invalid rows are set aside
+    under ``path/quarantine``.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store = Warehouse(batch.sparkSession, f"{path}/tables")
+        stored, version = store.current_version(), batch_id + 1
+        if stored is not None and stored >= version:
+            return
+        log_sink.batch_writer(f"{path}/quarantine/log", D.quarantine)(batch, batch_id)
+        winners = D.winning_samples(D.valid_rows(batch))
+        if stored is not None:
+            winners = D.winning_samples(store.read("latest_deliveries", stored).unionByName(winners))
+        winners = store.write(version, "latest_deliveries", winners)
+        tables = D.tables_from_winners(winners)
+        subjects = store.write(version, "subjects", tables["subjects"])
+        store.write(version, "projects", subjects.select("project").distinct())
+        for name in ("samples", "counts"):
+            store.write(version, name, tables[name])
+        store.commit(version, [*STORE_TABLES, "latest_deliveries"])
 
-def _batch_winners(batch: DataFrame) -> DataFrame:
-    return D.winning_samples(D.valid_rows(batch))
+    return write
 
 
 def ingest_stream(
     spark: SparkSession, landing_dir: str, state_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER
 ) -> dict[str, DataFrame]:
-    """Stream landed rows into a log of winning deliveries and a quarantine.
-
-    Each micro-batch logs its own latest valid row per sample and its invalid
-    rows. The current store is the latest logged winner of each sample (by
-    arrival, then delivery id), which is independent of how arrivals were cut
-    into batches; it is kept as committed snapshots, each folding the batches
-    logged since the previous one. Returns the current subjects, samples and
-    counts.
-    """
-    stream = landing_stream(spark, landing_dir, bytes_per_trigger)
-    path = f"{state_dir}/ingest"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        log_sink.batch_writer(f"{path}/winners/log", _batch_winners)(batch, batch_id)
-        log_sink.batch_writer(f"{path}/quarantine/log", D.quarantine)(batch, batch_id)
+    """Merge landed rows into the stored tables, batch by batch, and return these.
 
-    _run(stream, sink, f"{path}/checkpoint", "append")
-    schema = ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in DELIVERY_SCHEMA.fields if f.name in WINNER_COLUMNS
-    )
-    state = log_sink.compacted(
-        spark, f"{path}/winners", schema,
-        lambda rows: D.latest_per(rows, "sample", [*WINNER_COLUMNS, "batch_id"]),
-    )
-    winners = state.select(*WINNER_COLUMNS)
-    subjects = D.subject_versions(winners)
-    return {
-        "winners": winners,
-        "subjects": subjects,
-        "samples": winners.select("sample", "subject", "sample_type", "time_from_treatment_start"),
-        "counts": D.unpivot_wide(winners.select("sample", *POPULATIONS), ["sample"]),
-    }
+    projects, subjects, samples and counts equal those of a load of all landed
+    rows at once, however arrivals were cut into batches.
+    """
+    path = f"{state_dir}/store"
+    _run(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path), f"{path}/checkpoint", "append")
+    store = Warehouse(spark, f"{path}/tables")
+    if store.current_version() is None:  # nothing has landed yet
+        return D.delivered_tables(spark.createDataFrame([], DELIVERY_SCHEMA))
+    return store.tables(STORE_TABLES)
 
 
 def ingested_counts(
@@ -218,7 +227,7 @@ def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     with the rules each breaks."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DELIVERY_SCHEMA.fields)
     state = log_sink.compacted(
-        spark, f"{state_dir}/ingest/quarantine", f"{schema}, rules array<string>",
+        spark, f"{state_dir}/store/quarantine", f"{schema}, rules array<string>",
         lambda rows: rows.dropDuplicates(["delivery_id"]),
     )
     return state.drop("batch_id")

@@ -8,7 +8,9 @@ import os
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
+from cytocohort.operators import deliveries as D
 from cytocohort.plans import reference_sql
+from cytocohort.sources.warehouse import Warehouse
 from cytocohort.streaming import delivery_streams as S
 
 LATE_SQL = """
@@ -72,3 +74,32 @@ def test_stream_quarantine_holds_each_invalid_delivery_once(spark, small, scratc
            OR (response IS NOT NULL AND response NOT IN ('yes', 'no'))""")
     assert got.count() == rows[0][0]
     assert got.filter("size(rules) = 0").count() == 0
+
+
+def _rows(df):
+    return sorted(map(repr, df.select(*sorted(df.columns)).collect()))
+
+
+def test_stored_tables_equal_one_load_of_all_rows(spark, tiny, scratch):
+    landing, state = scratch + "/landing", scratch + "/state"
+    _land(spark, tiny, landing, later_half=True)
+    S.ingest_stream(spark, landing, state)
+    _land(spark, tiny, landing, later_half=False)
+    stored = S.ingest_stream(spark, landing, state, bytes_per_trigger=1)  # one file a batch
+    whole = D.delivered_tables(spark.read.parquet(os.path.join(tiny, "count_deliveries.parquet")))
+    assert set(stored) == set(whole)
+    for name, table in stored.items():
+        assert _rows(table) == _rows(whole[name]), name
+
+
+def test_replayed_batch_changes_nothing(spark, tiny, scratch):
+    rows = spark.read.parquet(os.path.join(tiny, "count_deliveries.parquet"))
+    write = S.store_writer(scratch)
+    store = Warehouse(spark, scratch + "/tables")
+    write(rows, 0)
+    before = _rows(store.read("counts"))
+    write(rows, 0)
+    assert store.current_version() == 1
+    write(rows, 1)  # the same deliveries again, in a later batch
+    assert store.current_version() == 2
+    assert _rows(store.read("counts")) == before
