@@ -4,7 +4,8 @@ Known forms are assignments to a secret's name, access keys and long
 hexadecimal runs. Any other long token is judged by two character Markov
 models, one of random strings and one of ordinary identifiers, both trained
 from labelled samples: a token whose log-likelihood ratio exceeds the odds
-against a secret is reported too.
+against a secret is reported too. The known forms are mostly hexadecimal, so the
+model of random strings also learns from generated ones in several alphabets.
 
 Everything is built-in column expressions. The only thing that reaches the
 driver is the table of character pairs, of fixed size.
@@ -13,6 +14,9 @@ driver is the table of character pairs, of fixed size.
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,16 @@ ASSIGNED_LENGTH = 6
 KINDS = ("assign", "access", "hex", "random")
 #: A token is reported if a random string makes it this many nats likelier.
 ODDS_AGAINST = 12.0
+#: Alphabets of the generated strings that the model of random strings learns from.
+ALPHABETS = (
+    ascii_uppercase + ascii_lowercase + digits,
+    ascii_uppercase + digits,
+    ascii_lowercase + digits,
+    ascii_uppercase + ascii_lowercase + digits + "+/",
+    ascii_uppercase + ascii_lowercase + digits + "-_",
+)
+#: Generated strings of each alphabet, and their length.
+GENERATED, GENERATED_LENGTH = 1000, 32
 _CODES = 128
 
 
@@ -81,12 +95,24 @@ def labelled_samples(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return labelled.select("sample.*")
 
 
+def _generated_pairs() -> Counter[int]:
+    """Character pairs of the generated strings, which are the same in every run."""
+    draw = random.Random(17)
+    pairs: Counter[int] = Counter()
+    for alphabet in ALPHABETS:
+        for _ in range(GENERATED):
+            codes = [0, *map(ord, draw.choices(alphabet, k=GENERATED_LENGTH))]
+            pairs.update(a * _CODES + b for a, b in zip(codes, codes[1:]))
+    return pairs
+
+
 def train_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, random over ordinary.
 
     Entry 128 a + b is for character b after character a, by ASCII code; 0
     stands for the start of a string and for other characters. Each model adds
-    half an occurrence to every pair, so without samples all ratios are 0.
+    half an occurrence to every pair. The secret samples count at most as much
+    as the generated strings of one alphabet, however many there are.
     """
     pairs = F.transform(
         F.sequence(F.lit(1), F.length("value")), lambda i: _pair(F.col("value"), i)
@@ -101,11 +127,15 @@ def train_models(samples: DataFrame) -> list[float]:
     tables = {True: [0.5] * _CODES**2, False: [0.5] * _CODES**2}
     for row in counts:
         tables[row.secret][row.pair] += row["count"]
+    generated = _generated_pairs()
+    weight = max(1.0, len(ALPHABETS) * sum(row["count"] for row in counts if row.secret) / generated.total())
+    for pair, count in generated.items():
+        tables[True][pair] += weight * count
     ratios = []
     for a in range(_CODES):
-        random, ordinary = (tables[k][a * _CODES : (a + 1) * _CODES] for k in (True, False))
-        shift = math.log(sum(ordinary)) - math.log(sum(random))
-        ratios += [math.log(r) - math.log(o) + shift for r, o in zip(random, ordinary, strict=True)]
+        secret, ordinary = (tables[k][a * _CODES : (a + 1) * _CODES] for k in (True, False))
+        shift = math.log(sum(ordinary)) - math.log(sum(secret))
+        ratios += [math.log(r) - math.log(o) + shift for r, o in zip(secret, ordinary, strict=True)]
     return ratios
 
 
