@@ -8,14 +8,19 @@ their similarity.
 2. Independent random trees branch the documents: a node picks one or two
    positions of the sketch, and a document goes to the child that its token at
    that position names. Similar documents keep meeting, others soon part. Nodes
-   are branched until they are small.
+   are branched until they are small. Below the first levels every node picks
+   two positions, so that similar documents still meet after many levels; what
+   is like a large node's first member is connected with it at once, and goes
+   no further if nothing else in the node can be like it.
 3. Small nodes are compared exhaustively by their sketches. Only what connects
    a node's members is kept, never all its pairs.
 4. Documents connected that way form families. Within a family the full sets
    are compared exactly, in blocks of bounded size, and the links found there
    give the final groups.
 
-A pair at the threshold is missed by all trees about once in a million.
+Of pairs at the threshold, all trees miss about 4 in a million if nodes are small
+after the first levels, and at most 4 in 100,000 if they stay large to the last.
+The sketches of another 2 in 100,000 are too unlike.
 """
 
 from __future__ import annotations
@@ -44,6 +49,7 @@ SMALL_NODE = 1000
 MOST_LEVELS = 12
 #: Share of equal tokens from which two sketches may belong to similar sets.
 LIKELY = 0.58
+_LEAST_EQUAL = int(np.ceil(LIKELY * TOKENS))
 #: Shingles of one block of a family; a task compares two blocks.
 BLOCK_SHINGLES = 2_000_000
 _PROBES = np.argsort(np.random.Generator(np.random.PCG64(11)).random((TOKENS, TOKENS)), axis=1)
@@ -91,12 +97,14 @@ def document_sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def branched(nodes: np.ndarray, rows: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Children of (node, row) pairs: every node picks one position, a third of them two."""
+def branched(nodes: np.ndarray, rows: np.ndarray, sketches: np.ndarray, always_two: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Children of (node, row) pairs: every node picks one position, a third or all of them two."""
     picked = mix(nodes)
     first = picked % np.uint64(TOKENS)
     second = (first + np.uint64(1) + (picked >> np.uint64(16)) % np.uint64(TOKENS - 1)) % np.uint64(TOKENS)
     two = (picked >> np.uint64(40)) % np.uint64(3) == 0
+    if always_two:
+        two[:] = True
 
     def children(at: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         token = sketches[rows, at.astype(np.int64)].astype(np.uint64)
@@ -131,6 +139,33 @@ def _tree_nodes(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "sketch").mapInArrow(run, "node long, doc_id long")
 
 
+def _equal_to_first(members: DataFrame) -> DataFrame:
+    """node, doc_id, first, sketch, equal: the tokens shared with the node's first member."""
+    firsts = members.where("doc_id = first").select("node", F.col("sketch").alias("first_sketch"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                equal = (_as_matrix(batch.column(3)) == _as_matrix(batch.column(4))).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(equal, pa.int64())], names=[*batch.schema.names[:4], "equal"])
+
+    return members.select("node", "doc_id", "first", "sketch").join(firsts, "node").mapInArrow(
+        run, "node long, doc_id long, first long, sketch binary, equal long"
+    )
+
+
+def _unsettled(compared: DataFrame) -> DataFrame:
+    """Members that may be like one that is not like the node's first.
+
+    Of the tokens that a member shares with another, the first has all but
+    those in which the member differs from it. So if a member differs in few,
+    all that is like it shares more tokens with the first than any member does
+    that is not like the first.
+    """
+    apart = compared.where(F.col("equal") < _LEAST_EQUAL).groupBy("node").agg(F.max("equal").alias("nearest"))
+    return compared.join(apart, "node").where(F.col("equal") + _LEAST_EQUAL - TOKENS <= F.col("nearest"))
+
+
 def _next_nodes(members: DataFrame) -> DataFrame:
     """node, doc_id one level further down."""
 
@@ -139,7 +174,7 @@ def _next_nodes(members: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             nodes = batch.column(0).to_numpy().view(np.uint64)
-            nodes, rows = branched(nodes, np.arange(batch.num_rows), _as_matrix(batch.column(2)))
+            nodes, rows = branched(nodes, np.arange(batch.num_rows), _as_matrix(batch.column(2)), always_two=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes.view(np.int64)), batch.column(1).take(pa.array(rows))], names=["node", "doc_id"]
             )
@@ -176,8 +211,7 @@ def _edges(ids: np.ndarray, group: np.ndarray) -> dict | None:
 def _likely_edges(node: pa.Table) -> dict | None:
     ids = node.column("doc_id").to_numpy()
     sketches = _as_matrix(node.column("sketch"))
-    least = int(np.ceil(LIKELY * TOKENS))
-    return _edges(ids, joined_groups(len(ids), lambda i, others: (sketches[others] == sketches[i]).sum(axis=1) >= least))
+    return _edges(ids, joined_groups(len(ids), lambda i, others: (sketches[others] == sketches[i]).sum(axis=1) >= _LEAST_EQUAL))
 
 
 def _similar_edges(block: pa.Table) -> dict | None:
@@ -219,7 +253,11 @@ def _family_edges(sets: DataFrame) -> DataFrame:
         large = members.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             return edges
-        nodes = _next_nodes(large)
+        if level < MOST_LEVELS:
+            compared = _equal_to_first(large)
+            like_first = (F.col("equal") >= _LEAST_EQUAL) & (F.col("doc_id") != F.col("first"))
+            edges = edges.union(compared.where(like_first).select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+            nodes = staged(_next_nodes(_unsettled(compared)))
     return edges.union(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
