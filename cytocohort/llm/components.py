@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges from a node to itself and repeated edges add nothing.
     """
     a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges, before = edges.where("a != b").select(a, b).distinct(), None
+    edges, before = staged(edges.where("a != b").select(a, b).distinct()), None
     while True:
         around = edges.union(edges.select("b", "a"))
         smallest = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

@@ -7,26 +7,25 @@ their similarity.
 1. Documents with equal sets become one.
 2. Independent random trees branch the documents: a node picks one or two
    positions of the sketch, and a document goes to the child that its token at
-   that position names. Similar documents keep meeting, others soon part. Nodes
-   are branched until they are small. Below the first levels every node picks
-   two positions, so that similar documents still meet after many levels; what
-   is like a large node's first member is connected with it at once, and goes
-   no further if nothing else in the node can be like it.
+   that position names. Similar documents keep meeting, others soon part.
 3. Small nodes are compared exhaustively by their sketches. Only what connects
-   a node's members is kept, never all its pairs.
+   a node's members is kept, never all its pairs. In a large node most members
+   are usually near copies of each other: once they are connected through a few
+   of them, only the rest is compared with all. A node where the rest is large
+   is branched further; every node then picks two positions, so that similar
+   documents still meet.
 4. Documents connected that way form families. Within a family the full sets
-   are compared exactly, in blocks of bounded size, and the links found there
-   give the final groups.
+   are compared exactly, and the links found there give the final groups.
 
-Of pairs at the threshold, all trees miss about 4 in a million if nodes are small
-after the first levels, and at most 4 in 100,000 if they stay large to the last.
-The sketches of another 2 in 100,000 are too unlike.
+Of pairs at the threshold, all trees miss at most 4 in 100,000. The sketches of
+another 2 in 100,000 are too unlike; for sets of 4 to 8 shingles, whose tokens
+repeat, 3 to 5 in 10,000.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .groups import map_groups
+from .linked_groups import Linked, group_hubs, hub_members, loose_edges, small_group_edges
+from .shingles import shingle_sets
+from .similar_sets import confirmed_edges
 from .staging import staged
-from .word_hashes import mix, sequence_hashes, word_slices
+from .word_hashes import mix
 
 SHINGLE_WORDS = 5
 PERCENT_SIMILAR = 75
@@ -45,29 +46,16 @@ TREES = 16
 LEVELS = 3
 #: Nodes up to this size are compared exhaustively.
 SMALL_NODE = 1000
-#: Branching ends here: members that agree on so many tokens are one family.
-MOST_LEVELS = 12
+#: A large node is branched further if its rest fills more blocks than this.
+FEW_PARTS = 4
+#: Branching ends here: larger nodes are compared exhaustively, block by block.
+MOST_LEVELS = 6
 #: Share of equal tokens from which two sketches may belong to similar sets.
 LIKELY = 0.58
 _LEAST_EQUAL = int(np.ceil(LIKELY * TOKENS))
-#: Shingles of one block of a family; a task compares two blocks.
-BLOCK_SHINGLES = 2_000_000
 _PROBES = np.argsort(np.random.Generator(np.random.PCG64(11)).random((TOKENS, TOKENS)), axis=1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each row's distinct shingle hashes, sorted. A text with fewer than five
-    words has one shingle, its whole sequence; one without words has none."""
-    for first, end, words, row_words, _, _ in word_slices(texts, fold_case=True):
-        shingles = sequence_hashes(words, SHINGLE_WORDS)
-        for r in range(end - first):
-            a, b = int(row_words[r]), int(row_words[r + 1])
-            if b - a >= SHINGLE_WORDS:
-                yield np.unique(shingles[a : b - SHINGLE_WORDS + 1])
-            else:
-                yield sequence_hashes(words[a:b], b - a) if b > a else np.zeros(0, np.uint64)
-
-
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """128 minwise tokens of 16 bits: the smallest hash of each of 128 equal
     ranges; an empty range borrows from the first filled one in an order of its own."""
@@ -85,7 +73,7 @@ def document_sketches(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, sketches = [], [], []
-            for found in shingle_sets(batch.column(1)):
+            for found in shingle_sets(batch.column(1), SHINGLE_WORDS):
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 sketches.append(sketch(found).tobytes() if len(found) else None)
@@ -139,31 +127,10 @@ def _tree_nodes(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "sketch").mapInArrow(run, "node long, doc_id long")
 
 
-def _equal_to_first(members: DataFrame) -> DataFrame:
-    """node, doc_id, first, sketch, equal: the tokens shared with the node's first member."""
-    firsts = members.where("doc_id = first").select("node", F.col("sketch").alias("first_sketch"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                equal = (_as_matrix(batch.column(3)) == _as_matrix(batch.column(4))).sum(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(equal, pa.int64())], names=[*batch.schema.names[:4], "equal"])
-
-    return members.select("node", "doc_id", "first", "sketch").join(firsts, "node").mapInArrow(
-        run, "node long, doc_id long, first long, sketch binary, equal long"
-    )
-
-
-def _unsettled(compared: DataFrame) -> DataFrame:
-    """Members that may be like one that is not like the node's first.
-
-    Of the tokens that a member shares with another, the first has all but
-    those in which the member differs from it. So if a member differs in few,
-    all that is like it shares more tokens with the first than any member does
-    that is not like the first.
-    """
-    apart = compared.where(F.col("equal") < _LEAST_EQUAL).groupBy("node").agg(F.max("equal").alias("nearest"))
-    return compared.join(apart, "node").where(F.col("equal") + _LEAST_EQUAL - TOKENS <= F.col("nearest"))
+def _alike(values: pa.ChunkedArray) -> Linked:
+    """Tells whose sketches share enough tokens."""
+    sketches = _as_matrix(values)
+    return lambda i, others: (sketches[others] == sketches[i]).sum(axis=1) >= _LEAST_EQUAL
 
 
 def _next_nodes(members: DataFrame) -> DataFrame:
@@ -179,112 +146,31 @@ def _next_nodes(members: DataFrame) -> DataFrame:
                 [pa.array(nodes.view(np.int64)), batch.column(1).take(pa.array(rows))], names=["node", "doc_id"]
             )
 
-    return members.select("node", "doc_id", "sketch").mapInArrow(run, "node long, doc_id long")
-
-
-def joined_groups(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The smallest member that each of n members is connected with.
-
-    ``linked(i, others)`` tells which of the others are linked with i. It is
-    asked once per member, and only about those not yet reached.
-    """
-    group, left = np.arange(n), np.arange(n)
-    while len(left):
-        root, left = left[0], left[1:]
-        waiting = [root]
-        while waiting and len(left):
-            hit = linked(waiting.pop(), left)
-            group[left[hit]] = root
-            waiting.extend(left[hit].tolist())
-            left = left[~hit]
-    return group
-
-
-_EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-
-def _edges(ids: np.ndarray, group: np.ndarray) -> dict | None:
-    moved = np.flatnonzero(group != np.arange(len(ids)))
-    return {"a": ids[moved], "b": ids[group[moved]]} if len(moved) else None
-
-
-def _likely_edges(node: pa.Table) -> dict | None:
-    ids = node.column("doc_id").to_numpy()
-    sketches = _as_matrix(node.column("sketch"))
-    return _edges(ids, joined_groups(len(ids), lambda i, others: (sketches[others] == sketches[i]).sum(axis=1) >= _LEAST_EQUAL))
-
-
-def _similar_edges(block: pa.Table) -> dict | None:
-    """Links between full sets: 100 x intersection >= 75 x union."""
-    ids = block.column("doc_id").to_numpy()
-    ids, kept = np.unique(ids, return_index=True)
-    sets = [np.frombuffer(x, np.uint64) for x in block.column("shingles").take(pa.array(kept)).to_pylist()]
-    sizes = np.array([len(s) for s in sets])
-    names, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    held = np.zeros(len(names), bool)
-    # the sets of those not yet reached, taken anew when half of them are gone
-    pool = {"rows": np.arange(len(ids)), "tokens": tokens, "starts": starts[:-1]}
-
-    def linked(i: int, others: np.ndarray) -> np.ndarray:
-        if 2 * len(others) < len(pool["rows"]):
-            pool["rows"] = others
-            pool["tokens"] = np.concatenate([tokens[starts[o] : starts[o + 1]] for o in others])
-            pool["starts"] = np.concatenate([[0], np.cumsum(sizes[others])[:-1]])
-        own = tokens[starts[i] : starts[i + 1]]
-        held[own] = True
-        shared = np.add.reduceat(held[pool["tokens"]], pool["starts"], dtype=np.int64)
-        held[own] = False
-        shared = shared[np.searchsorted(pool["rows"], others)]
-        return 100 * shared >= PERCENT_SIMILAR * (sizes[i] + sizes[others] - shared)
-
-    return _edges(ids, joined_groups(len(ids), linked))
+    return members.select("group", "id", "value").mapInArrow(run, "node long, doc_id long")
 
 
 def _family_edges(sets: DataFrame) -> DataFrame:
     """Edges that connect documents whose sketches are alike."""
     edges = sets.sparkSession.createDataFrame([], "a long, b long")
     nodes = _tree_nodes(sets)
+    values = sets.select("doc_id", F.col("sketch").alias("value"))
     for level in range(LEVELS, MOST_LEVELS + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-        members = staged(nodes.join(sizes, "node").join(sets.select("doc_id", "sketch"), "doc_id"))
-        small = members.where(F.col("size") <= SMALL_NODE).select("node", "doc_id", "sketch")
-        edges = edges.union(map_groups(small, "node", _likely_edges, _EDGES, "a long, b long"))
-        large = members.where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        parts = F.ceil(F.col("size") / SMALL_NODE).alias("parts")
+        members = nodes.join(sizes, "node").join(values, "doc_id").select(F.col("node").alias("group"), F.col("doc_id").alias("id"), parts, "value")
+        members = staged(members)
+        edges = edges.union(small_group_edges(members, _alike))
+        if members.where("parts > 1").isEmpty():
             return edges
-        if level < MOST_LEVELS:
-            compared = _equal_to_first(large)
-            like_first = (F.col("equal") >= _LEAST_EQUAL) & (F.col("doc_id") != F.col("first"))
-            edges = edges.union(compared.where(like_first).select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-            nodes = staged(_next_nodes(_unsettled(compared)))
-    return edges.union(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-
-
-def _confirmed_edges(docs: DataFrame, sets: DataFrame, families: DataFrame) -> DataFrame:
-    """Edges between documents of a family whose full sets are similar."""
-    members = sets.select("doc_id", "n_shingles").join(families.withColumnRenamed("id", "doc_id"), "doc_id")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(blocks, "component").select("doc_id", "component", "blocks")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), found], names=["doc_id", "component", "blocks", "shingles"]
-            )
-
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("pair")
-    full = (
-        docs.join(members, "doc_id")
-        .select("doc_id", "text", "component", "blocks")
-        .mapInArrow(run, "doc_id long, component long, blocks long, shingles binary")
-        .select("doc_id", "component", "shingles", own.alias("own"), other)
-        .select(pair, "doc_id", "shingles")
-    )
-    return map_groups(full, "pair", _similar_edges, _EDGES, "a long, b long")
+        placed = staged(hub_members(members, _alike))
+        hubs = staged(group_hubs(placed))
+        ends = F.lit(level == MOST_LEVELS) | (F.col("loose_parts") <= FEW_PARTS)
+        edges = edges.union(placed.where("id != hub").select("id", "hub")).union(loose_edges(placed, hubs.where(ends), _alike))
+        branching = hubs.where(~ends)
+        if branching.isEmpty():
+            return edges
+        nodes = staged(_next_nodes(placed.where("own").join(branching, "group")))
+    return edges
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -305,8 +191,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sets = staged(
         by_set.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"))
     )
-    families = connected_components(_family_edges(sets))
-    links = _confirmed_edges(docs, sets, families)
+    families = connected_components(_family_edges(sets)).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+    families = families.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    links = confirmed_edges(docs, families, SHINGLE_WORDS, PERCENT_SIMILAR)
     groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
     firsts = sets.select("set_key", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")
