@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .collocations import collocations
 from .contamination import find_contamination
 from .language_profiles import identify, learn_profiles
+from .merkle_manifest import checked_rows, record_hash
 from .metric_search import top_products
 from .near_duplicates import near_duplicate_groups
 from .piece_encoding import encoding_digests, read_model
 from .repeated_passages import without_repeated_passages
 from .secret_scan import KINDS, labelled_samples, listed, scan_secrets, train_models
+from .set_join import similar_document_groups
 from .url_reputation import UrlRule, judge_urls
 
 #: Addresses that are always allowed or blocked; the longest that fits wins.
@@ -80,6 +83,27 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document under links of at least 85 % similarity."""
+    return similar_document_groups(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document, checked after some lost their line breaks."""
+    docs = read_table(spark, folder, "documents")
+    values = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    changed = record_hash(*(values | {"text": F.replace("text", F.lit("\n"), F.lit(""))}).values())
+    leaf = record_hash(*values.values())
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("source").alias("group"), leaf.alias("leaf"), F.when(tampered, changed).otherwise(leaf).alias("claim"))
+    return checked_rows(rows).withColumnRenamed("id", "doc_id")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

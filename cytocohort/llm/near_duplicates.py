@@ -24,7 +24,6 @@ repeat, 3 to 5 in 10,000.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .linked_groups import Linked, group_hubs, hub_members, loose_edges, small_group_edges
 from .shingles import shingle_sets
-from .similar_sets import confirmed_edges
+from .similar_sets import confirmed_edges, set_key, with_components
 from .staging import staged
 from .word_hashes import mix
 
@@ -75,7 +74,7 @@ def document_sketches(docs: DataFrame) -> DataFrame:
             sizes, keys, sketches = [], [], []
             for found in shingle_sets(batch.column(1), SHINGLE_WORDS):
                 sizes.append(len(found))
-                keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+                keys.append(set_key(found) if len(found) else None)
                 sketches.append(sketch(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
@@ -194,9 +193,5 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     families = connected_components(_family_edges(sets)).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     families = families.join(sets.select("doc_id", "n_shingles"), "doc_id")
     links = confirmed_edges(docs, families, SHINGLE_WORDS, PERCENT_SIMILAR)
-    groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
-    firsts = sets.select("set_key", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left")
-    component = F.coalesce("component", "first_id", "doc_id")
-    return sketches.join(firsts, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
-    )
+    found = with_components(sketches, sets, links)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import connected_components
 from .linked_groups import Linked, group_hubs, hub_members, loose_edges, small_group_edges
 from .shingles import shingle_sets
 from .staging import staged
@@ -79,3 +81,42 @@ def confirmed_edges(docs: DataFrame, families: DataFrame, shingle_words: int, pe
         placed = staged(hub_members(full, linker))
         edges = edges.union(placed.where("id != hub").select("id", "hub")).union(loose_edges(placed, group_hubs(placed), linker))
     return edges
+
+
+def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, n_shingles, set_key and its short form id of every row; both are null without words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys = [], []
+            for found in shingle_sets(batch.column(1), shingle_words):
+                sizes.append(len(found))
+                keys.append(set_key(found) if len(found) else None)
+            ids = [key and set_id(key) for key in keys]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(ids, pa.int64())],
+                names=["doc_id", "n_shingles", "set_key", "id"],
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, id long")
+
+
+def set_key(shingles: np.ndarray) -> bytes:
+    """Names a set of shingles; equal sets have equal keys."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def set_id(key: bytes) -> int:
+    """A short form of the key, for places where a rare mix-up costs only time."""
+    return int.from_bytes(key[:8], "little", signed=True)
+
+
+def with_components(documents: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest id reachable, of every document.
+
+    ``sets`` names the first document of each distinct set, ``links`` connects those.
+    """
+    groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
+    firsts = sets.select("set_key", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left")
+    component = F.coalesce("component", "first_id", "doc_id").alias("component_id")
+    return documents.join(firsts, "set_key", "left").select("doc_id", "n_shingles", component)

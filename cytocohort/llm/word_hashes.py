@@ -38,7 +38,7 @@ def _word_table() -> np.ndarray:
 _IS_WORD = _word_table()
 
 
-def _folded(data: np.ndarray) -> np.ndarray:
+def folded(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z turned into a-z."""
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
@@ -66,17 +66,20 @@ def word_slices(
         end = min(max(end, row + 1), rows)
         part = data[bounds[row] : bounds[end]]
         starts, ends = word_spans(part, bounds[row : end + 1] - bounds[row])
-        hashes = hash_words(_folded(part) if fold_case else part, starts, ends)
+        hashes = hash_words(folded(part) if fold_case else part, starts, ends)
         row_words = np.searchsorted(starts, bounds[row : end + 1] - bounds[row])
         yield row, end, hashes, row_words, starts, ends
         row = end
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; a row's end also ends a word."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; a row's end also ends a word.
+
+    ``is_word`` tells for each byte value whether it belongs to words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = bounds[1:-1][bounds[1:-1] < len(data)]

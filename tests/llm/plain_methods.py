@@ -48,14 +48,14 @@ def kept_words(docs: dict) -> dict:
     return out
 
 
-def shingles(text) -> set:
+def shingles(text, length: int = 5) -> set:
     w = words_of(text, fold=True)
-    return {tuple(w[k : k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else ({tuple(w)} if w else set())
+    return {tuple(w[k : k + length]) for k in range(len(w) - length + 1)} if len(w) >= length else ({tuple(w)} if w else set())
 
 
-def similar_groups(docs: dict) -> dict:
+def similar_groups(docs: dict, length: int = 5, percent: int = 75) -> dict:
     """id -> (set size, smallest id reachable)."""
-    sets = {i: shingles(t) for i, t in docs.items()}
+    sets = {i: shingles(t, length) for i, t in docs.items()}
     holders: dict[tuple, list] = {}
     for i, s in sets.items():
         for x in s:
@@ -74,7 +74,7 @@ def similar_groups(docs: dict) -> dict:
                 if j < i:
                     shared[j] = shared.get(j, 0) + 1
         for j, n in shared.items():
-            if 100 * n >= 75 * (len(sets[i]) + len(sets[j]) - n):
+            if 100 * n >= percent * (len(sets[i]) + len(sets[j]) - n):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     return {i: (len(sets[i]), find(i)) for i in docs}
