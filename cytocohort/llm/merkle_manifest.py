@@ -30,24 +30,27 @@ _LEVELS = """
 if(height = 0, array(hashes), aggregate(sequence(1, height), array(hashes), (levels, k) -> concat(levels, array(transform(
     sequence(0, (size(levels[k - 1]) - 1) div 3), i -> sha2(array_join(slice(levels[k - 1], 3 * i + 1, 3), ''), 256))))))
 """
+#: Each step adds a row with the siblings it met; only the row's place and folded
+#: hash go on to the next one. At the end of a tree, ``peak`` is its recorded root.
 _ASCENT = """
 WITH RECURSIVE ascent AS (
-    SELECT id, leaf, tree AS group_tree, tree, 0 AS stage, at, claim AS folded, '' AS proof FROM {claims}
+    SELECT id, leaf, tree AS home, at AS place, 0 AS step, tree, 0 AS stage, at, claim AS folded, '' AS siblings, CAST(NULL AS string) AS peak
+    FROM {claims}
     UNION ALL
-    SELECT id, leaf, group_tree, up_tree, up_stage, up_at, step.folded, step.proof
+    SELECT NULL, NULL, home, place, step + 1, up_tree, up_stage, up_at, walk.folded, walk.siblings, peak
     FROM (
-        SELECT a.id, a.leaf, a.group_tree, n.up_tree, n.up_stage, n.up_at, aggregate(
+        SELECT a.home, a.place, a.step, n.up_tree, n.up_stage, n.up_at, n.peak, aggregate(
             slice(n.levels, 1, size(n.levels) - 1),
-            struct(a.folded AS folded, a.proof AS proof, CAST(a.at % {width} AS int) AS at),
+            struct(a.folded AS folded, '' AS siblings, CAST(a.at % {width} AS int) AS at),
             (s, level) -> struct(
                 sha2(array_join(transform(slice(level, s.at div 3 * 3 + 1, 3), (x, i) -> if(i = s.at % 3, s.folded, x)), ''), 256) AS folded,
-                concat(s.proof, array_join(filter(slice(level, s.at div 3 * 3 + 1, 3), (x, i) -> i != s.at % 3), '')) AS proof,
+                concat(s.siblings, array_join(filter(slice(level, s.at div 3 * 3 + 1, 3), (x, i) -> i != s.at % 3), '')) AS siblings,
                 CAST(s.at div 3 AS int) AS at)
-        ) AS step
+        ) AS walk
         FROM ascent a JOIN {nodes} n ON a.tree = n.tree AND a.stage = n.stage AND a.at div {width} = n.block
     )
 )
-SELECT id, leaf, group_tree AS tree, folded AS folded_root, sha2(proof, 256) AS proof_sha256 FROM ascent WHERE tree IS NULL LIMIT ALL
+SELECT * FROM ascent LIMIT ALL
 """
 
 
@@ -107,24 +110,33 @@ def checked_rows(rows: DataFrame) -> DataFrame:
     leaves = staged(_numbered(rows.select("id", "leaf", "claim", tree.alias("tree")), "id", "leaf"))
     nodes, subroots = _built(leaves.select("tree", "at", "n", F.col("leaf").alias("hash")))
     groups = staged(_numbered(subroots.select(F.lit(_TOP).alias("tree"), F.col("tree").alias("name"), "hash"), "name"))
-    top_nodes, root = _built(groups.select("tree", "at", "n", "hash"))
+    top_nodes, _ = _built(groups.select("tree", "at", "n", "hash"))
     places = groups.select(F.col("name").alias("tree"), F.col("at").alias("place"))
-    last = F.col("n") <= _WIDTH
-
-    def linked(stored: DataFrame, up_tree: Column, up_at: Column) -> DataFrame:
-        return stored.select(
-            "tree", "stage", "block", "levels",
-            F.when(last, up_tree).otherwise(F.col("tree")).alias("up_tree"),
-            F.when(last, 0).otherwise(F.col("stage") + 1).alias("up_stage"),
-            F.when(last, up_at).otherwise(F.col("block")).alias("up_at"),
-        )
-
-    links = linked(nodes.join(places, "tree"), F.lit(_TOP), F.col("place")).union(
-        linked(top_nodes, F.lit(None).cast("string"), F.lit(None).cast("long"))
+    peak = F.element_at(F.element_at("levels", -1), 1).alias("peak")
+
+    def linked(stored: DataFrame, tree: Column, stage: Column, at: Column, peak: Column) -> DataFrame:
+        return stored.select("tree", "stage", "block", "levels", tree, stage, at, peak)
+
+    # only the last row of each tree leads out of it
+    lower = nodes.union(top_nodes).where(F.col("n") > _WIDTH)
+    links = (
+        linked(lower, F.col("tree").alias("up_tree"), (F.col("stage") + 1).alias("up_stage"), F.col("block").alias("up_at"), F.lit(None).cast("string"))
+        .union(linked(nodes.where(F.col("n") <= _WIDTH).join(places, "tree"), F.lit(_TOP), F.lit(0), F.col("place"), peak))
+        .union(linked(top_nodes.where(F.col("n") <= _WIDTH), F.lit(None).cast("string"), F.lit(0), F.lit(None).cast("long"), peak))
+        .toDF("tree", "stage", "block", "levels", "up_tree", "up_stage", "up_at", "peak")
     )
-    ascended = rows.sparkSession.sql(_ASCENT, claims=leaves, nodes=staged(links), width=_WIDTH)
-    recorded = groups.join(root.withColumnRenamed("hash", "root"), "tree").select(F.col("name").alias("tree"), F.col("hash").alias("subroot"), "root")
+    steps = rows.sparkSession.sql(_ASCENT, claims=leaves, nodes=staged(links), width=_WIDTH)
+    at_top, at_end = F.col("tree") == _TOP, F.col("tree").isNull()
+    siblings = F.array_join(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"], "")
     return (
-        ascended.join(recorded, "tree")
+        steps.groupBy("home", "place")
+        .agg(
+            F.max("id").alias("id"),
+            F.max("leaf").alias("leaf"),
+            F.max(F.when(at_top, F.col("peak"))).alias("subroot"),
+            F.max(F.when(at_end, F.col("peak"))).alias("root"),
+            F.sha2(siblings, 256).alias("proof_sha256"),
+            F.max(F.when(at_end, F.col("folded"))).alias("folded_root"),
+        )
         .select("id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
     )
