@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .prefix import running_sums
+from .quantiles import exact_quantiles
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
@@ -74,3 +75,29 @@ def box_outliers(obs: DataFrame, boxes: DataFrame, keys: Sequence[str], value: s
     return joined.filter(
         (F.col(value) < F.col("lower_whisker")) | (F.col(value) > F.col("upper_whisker"))
     ).drop("lower_whisker", "upper_whisker")
+
+
+def raw_box_statistics(obs: DataFrame, keys: Sequence[str], value: str, quartile_type: int = 5) -> DataFrame:
+    """The columns of :func:`box_statistics` for values with any number of levels.
+
+    Quartiles are of type 5, or of type 7 as in spreadsheets and NumPy.
+    """
+    keys = list(keys)
+    # times 8, so that the fences stay whole numbers for whole values
+    quartiles = exact_quantiles(obs, keys, value, {"a": (1, 4), "b": (2, 4), "c": (3, 4)}, quartile_type)
+    fences = quartiles.select(
+        F.struct(*keys).alias("group"), "n", "a", "b", "c",
+        (5 * F.col("a") - 3 * F.col("c")).alias("low"), (5 * F.col("c") - 3 * F.col("a")).alias("high"),
+    )
+    valued = obs.where(F.col(value).isNotNull()).select(F.struct(*keys).alias("group"), F.col(value).alias("v"))
+    ends = (
+        valued.join(fences, "group")
+        .where((16 * F.col("v") >= F.col("low")) & (16 * F.col("v") <= F.col("high")))
+        .groupBy("group")
+        .agg(F.min("v").alias("least"), F.max("v").alias("most"))
+    )
+    q1, median, q3 = (F.col(c) / 8 for c in "abc")
+    return fences.join(ends, "group", "left").select(
+        "group.*", "n", q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+        F.least(q1, "least").alias("lower_whisker"), F.greatest(q3, "most").alias("upper_whisker"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and kept in the shared folder for later passes."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 

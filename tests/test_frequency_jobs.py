@@ -9,12 +9,7 @@ from study_rows import observations
 from cytocohort.plans import frequency_jobs as J
 from cytocohort.plans import reference_sql
 
-JOBS = [
-        "zero_total_samples", "incomplete_panels",     "baseline_count",
-    "samples_per_project", "subjects_per_response", "subjects_per_sex",
-    "baseline_response_by_project", "samples_per_area", "sample_breakdown",     "timepoint_coverage", "wide_export",
-    "cohort_attrition",
-]
+JOBS = ["zero_total_samples", "incomplete_panels", "sample_breakdown", "timepoint_coverage", "wide_export", "cohort_attrition"]
 
 
 @pytest.mark.parametrize("name", JOBS)

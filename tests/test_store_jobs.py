@@ -62,7 +62,8 @@ def test_report_datasets_agree_with_jobs(spark, small):
 
 
 def test_site_files_read_from_disk(spark, scratch):
-    from cytocohort.sources.site_csv import bound_fields, read_site_files
+    from cytocohort.sources.csv_files import read_csv_records
+    from cytocohort.sources.site_csv import bound_fields
 
     # a made-up site file: shuffled columns, a note with a quoted comma, missing tokens
     header = "sample,note,project,subject,condition,age,sex,treatment,response,sample_type," \
@@ -74,7 +75,7 @@ def test_site_files_read_from_disk(spark, scratch):
     os.makedirs(scratch + "/drop", exist_ok=True)
     with open(scratch + "/drop/site.csv", "w", encoding="utf-8") as f:
         f.write("\ufeff" + header + "\r\n" + "\r\n".join(rows) + "\r\n")
-    lines = read_site_files(spark, scratch + "/drop")
+    lines = read_csv_records(spark, scratch + "/drop")
     bound = {r["sample"]: r for r in bound_fields(lines, 16).collect()}
     assert bound["X1"]["treatment"] == "none" and bound["X1"]["response"] is None
     assert bound["X1"]["b_cell"] == "5.0" and bound["X2"]["sample_type"] == "WB"
