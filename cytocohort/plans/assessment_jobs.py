@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import assessments as A
+from ..operators.asof import asof_join
+from ..operators.deliveries import one_per_delivery
 from ..session import job_folder
-from ..sources.tables import read_assessments, read_store, table_path
+from ..sources.tables import read_assessments, read_deliveries, read_store, table_path
 from ..sources.warehouse import Warehouse
 
 
@@ -44,3 +47,16 @@ def response_disagreements(spark: SparkSession, folder: str) -> DataFrame:
         .filter(~F.col("stored_response").eqNullSafe(F.col("response")))
         .select("subject", "stored_response", F.col("response").alias("assessed_response"), "assessed_at")
     )
+
+
+def response_at_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The response that each delivered sample's subject held when the sample was drawn.
+
+    It tells samples taken before a response from those taken after. Assessments
+    made later never change a row; the response delivered with it plays no part.
+    """
+    columns = ["delivery_id", "subject", "sample", "collected_at"]
+    drawn = one_per_delivery(read_deliveries(spark, folder).select(*columns))
+    agreed = A.instants(A.valid_assessments(read_assessments(spark, folder))).where(F.col("value").isNotNull())
+    found = asof_join(drawn, agreed.select("subject", "assessed_at", "value"), "subject", "collected_at", "assessed_at")
+    return found.select(*columns, F.col("event.value").alias("response_then"), F.col("event.assessed_at").alias("assessed_at"))

@@ -18,7 +18,9 @@ from ..functions.rounding import round_half_even_scaled
 from ..operators import boxplot as B
 from ..operators import cohorts as C
 from ..operators import frequencies as FQ
+from ..operators.quantiles import exact_quantiles
 from ..operators.ranktest import compare_groups
+from ..operators.shift import pairwise_shift
 from ..sources.tables import read_store
 
 def _cohort(spark: SparkSession, folder: str, cfg: StudyConfig, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -54,7 +56,7 @@ def response_statistics(spark: SparkSession, folder: str, cfg: StudyConfig = DEF
 def statistics_lookup(
     spark: SparkSession, folder: str, population: str = "cd4_t_cell", cfg: StudyConfig = DEFAULT_STUDY
 ) -> DataFrame:
-    """The comparison row of one population (the filter reaches the count scan)."""
+    """The comparison row of one population. All counts are read, as totals need them."""
     return response_statistics(spark, folder, cfg).filter(F.col("population") == population)
 
 
@@ -363,3 +365,70 @@ def baseline_balance_by_arm(
         F.col("n2").cast("bigint").alias(f"n_{arms[1]}"), F.col("m2").alias(f"mean_{arms[1]}"),
         F.when(pooled > 0, (F.col("m1") - F.col("m2")) / pooled).alias("standardised_difference"),
     )
+
+
+def response_boxplots(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """The numbers of one figure per cohort population: a title and its boxes, responders first.
+
+    Each box has its size, quartiles and whiskers, and the distinct values beyond
+    them. All comparisons are made on whole hundredths.
+    """
+    cohort = _cohort(spark, folder, cfg).select("population", "response", F.round(F.col("percentage") * 100).cast("long").alias("v"))
+    shown = cohort.where(F.col("response").isin(cfg.first_group, cfg.second_group))
+    keys = ["population", "response"]
+    # quartiles times 8, fences and values times 16
+    boxes = exact_quantiles(shown, keys, "v", {"a": (1, 4), "b": (2, 4), "c": (3, 4)})
+    boxes = boxes.withColumn("low", 5 * F.col("a") - 3 * F.col("c")).withColumn("high", 5 * F.col("c") - 3 * F.col("a"))
+    value, inside = F.col("v") * 16, (F.col("v") * 16).between(F.col("low"), F.col("high"))
+    ends = (
+        shown.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.lit(1)).join(boxes, keys)
+        .groupBy(*keys, "n", "a", "b", "c")
+        .agg(
+            F.least(2 * F.col("a"), F.min(F.when(inside, value))).alias("bottom"),
+            F.greatest(2 * F.col("c"), F.max(F.when(inside, value))).alias("top"),
+            # at most 10,001 levels
+            F.sort_array(F.collect_list(F.when(~inside, F.col("v")))).alias("beyond"),
+        )
+    )
+    box = F.struct(
+        "response", "n",
+        (F.col("a") / 800).alias("q1"), (F.col("b") / 800).alias("median"), (F.col("c") / 800).alias("q3"),
+        (F.col("bottom") / 1600).alias("lower_whisker"), (F.col("top") / 1600).alias("upper_whisker"),
+        F.transform(F.filter("beyond", lambda v: (v * 16 < F.col("bottom")) | (v * 16 > F.col("top"))), lambda v: v / 100).alias("outliers"),
+    )
+    place = F.array_position(F.array(F.lit(cfg.first_group), F.lit(cfg.second_group)), F.col("response"))
+    listed = ends.groupBy("population").agg(F.sort_array(F.collect_list(F.struct(place.alias("place"), box.alias("box"))))["box"].alias("boxes"))
+    title = F.concat(F.lit("Responders vs Non-Responders ("), F.col("population"), F.lit(")"))
+    return cohort.select("population").distinct().join(listed, "population", "left").select(
+        "population", title.alias("title"), F.coalesce("boxes", F.array()).alias("boxes")
+    )
+
+
+def counts_outside_normal_range(spark: SparkSession, folder: str, controls: str = "healthy") -> DataFrame:
+    """Patients' counts outside the middle 95 % of the controls' counts, for review.
+
+    The range is exact and its own for each population and sample type.
+    """
+    store = read_store(spark, folder)
+    attributes = FQ.sample_attributes(store).select("sample", "subject", "sample_type", "condition")
+    counts = store.counts.where(F.col("count").isNotNull()).join(attributes, "sample")
+    keys = ["population", "sample_type"]
+    limits = exact_quantiles(counts.where(F.col("condition") == controls), keys, "count", {"low": (1, 40), "high": (39, 40)})
+    limits = limits.select(*keys, (F.col("low") / 80).alias("low"), (F.col("high") / 80).alias("high"))
+    patients = counts.where(F.col("condition").isNull() | (F.col("condition") != controls))
+    return (
+        patients.join(limits, keys)
+        .where((F.col("count") < F.col("low")) | (F.col("count") > F.col("high")))
+        .select("sample", "population", "subject", "sample_type", "count", "low", "high")
+    )
+
+
+def responder_difference_size(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """How far responders' percentages lie above non-responders' (median difference), with a 95 % interval."""
+    shown = _box_observations(spark, folder, cfg)
+    levels = shown.groupBy("population", F.round(F.col("percentage") * 100).cast("long").alias("v")).agg(
+        F.count_if(F.col("response") == cfg.first_group).alias("a"), F.count_if(F.col("response") == cfg.second_group).alias("b")
+    )
+    found = pairwise_shift(levels, "population")
+    scaled = [(F.col(name) / 200).alias(name) for name in ("shift", "ci_low", "ci_high")]
+    return found.select("population", F.col("n_a").alias("n_yes"), F.col("n_b").alias("n_no"), *scaled)

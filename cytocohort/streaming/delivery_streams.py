@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DELIVERY_SCHEMA, POPULATIONS
+from ..config import DELIVERY_SCHEMA, POPULATIONS, SUBJECT_ATTRIBUTES
 from ..functions.calendar import MICROS_PER_DAY, micros_between, utc_date, utc_hour, utc_month, whole_days
 from ..operators import deliveries as D
-from ..sources.warehouse import Warehouse
+from ..session import staged
+from ..sources.bucket_store import BucketStore
 from . import log_sink
 
 LATE_AFTER_MICROS = 30 * MICROS_PER_DAY
@@ -152,35 +153,50 @@ def late_rows(
     )
 
 
-STORE_TABLES = ("projects", "subjects", "samples", "counts")
+#: Landed bytes for each bucket of a new store, and the fewest and most buckets.
+BUCKET_BYTES = 1 << 30
+LEAST_BUCKETS, MOST_BUCKETS = 8, 4096
 
 
-def store_writer(path: str):
+def store_writer(path: str, buckets: int = LEAST_BUCKETS):
     """A ``foreachBatch`` function that merges each batch into the stored tables.
 
     The latest valid delivery of each sample, among those stored and those of
-    the batch, decides the four tables. They are written together as version
-    ``batch_id + 1`` under ``path/tables``; a batch whose version is committed
-    already changes nothing when it is replayed. Invalid rows are set aside
-    under ``path/quarantine``.
+    the batch, decides the tables. They lie in hash buckets, and a batch reads and
+    writes only the buckets of its samples and of their subjects. These become
+    current together as version ``batch_id + 1`` under ``path/tables``; a batch
+    whose version is committed already changes nothing when it is replayed.
+    Invalid rows are set aside under ``path/quarantine``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store = Warehouse(batch.sparkSession, f"{path}/tables")
+        store = BucketStore(batch.sparkSession, f"{path}/tables", buckets)
         stored, version = store.current_version(), batch_id + 1
         if stored is not None and stored >= version:
             return
         log_sink.batch_writer(f"{path}/quarantine/log", D.quarantine)(batch, batch_id)
-        winners = D.winning_samples(D.valid_rows(batch))
-        if stored is not None:
-            winners = D.winning_samples(store.read("latest_deliveries", stored).unionByName(winners))
-        winners = store.write(version, "latest_deliveries", winners)
+        delivered = staged(D.winning_samples(D.valid_rows(batch)))
+        changed = store.touched(delivered, "sample")
+        before = delivered.limit(0) if stored is None else store.read("latest_deliveries", changed)
+        winners = store.write(version, "latest_deliveries", D.winning_samples(before.unionByName(delivered)), "sample")
         tables = D.tables_from_winners(winners)
-        subjects = store.write(version, "subjects", tables["subjects"])
-        store.write(version, "projects", subjects.select("project").distinct())
+        written = {"latest_deliveries": (winners, changed)}
         for name in ("samples", "counts"):
-            store.write(version, name, tables[name])
-        store.commit(version, [*STORE_TABLES, "latest_deliveries"])
+            written[name] = (store.write(version, name, tables[name], "sample"), changed)
+
+        # subjects follow from the winning deliveries of all their samples
+        new = winners.join(before.select("sample", "delivery_id"), ["sample", "delivery_id"], "left_anti")
+        old = before.join(winners.select("sample", "delivery_id"), ["sample", "delivery_id"], "left_anti")
+        owners = store.touched(new.select("subject").union(old.select("subject")), "subject")
+        columns = ["subject", "sample", *SUBJECT_ATTRIBUTES, "received_at", "delivery_id"]
+        owned = new.select(*columns)
+        if stored is not None:
+            kept = store.read("subject_deliveries", owners).join(old.select("subject", "sample"), ["subject", "sample"], "left_anti")
+            owned = kept.select(*columns).unionByName(owned)
+        owned = store.write(version, "subject_deliveries", owned, "subject")
+        subjects = store.write(version, "subjects", D.subject_versions(owned), "subject")
+        written |= {"subject_deliveries": (owned, owners), "subjects": (subjects, owners)}
+        store.commit(version, written)
 
     return write
 
@@ -194,11 +210,14 @@ def ingest_stream(
     rows at once, however arrivals were cut into batches.
     """
     path = f"{state_dir}/store"
-    _run(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path), f"{path}/checkpoint", "append")
-    store = Warehouse(spark, f"{path}/tables")
+    landed = landed_files(spark, landing_dir).agg(F.sum("length")).first()[0] or 0
+    buckets = min(max(landed // BUCKET_BYTES, LEAST_BUCKETS), MOST_BUCKETS)
+    _run(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path, buckets), f"{path}/checkpoint", "append")
+    store = BucketStore(spark, f"{path}/tables")
     if store.current_version() is None:  # nothing has landed yet
         return D.delivered_tables(spark.createDataFrame([], DELIVERY_SCHEMA))
-    return store.tables(STORE_TABLES)
+    tables = {name: store.read(name) for name in ("subjects", "samples", "counts")}
+    return {"projects": tables["subjects"].select("project").distinct()} | tables
 
 
 def ingested_counts(

@@ -61,7 +61,7 @@ def test_cohort_and_baseline(spark, study):
     assert _rows(frequency_jobs.subjects_per_response(spark, study), "response", "num_subjects") == [("no", 1), ("yes", 1)]
     assert _rows(frequency_jobs.subjects_per_sex(spark, study), "sex", "num_subjects") == [("F", 1), ("M", 1)]
     by_project = frequency_jobs.baseline_response_by_project(spark, study)
-    assert _rows(by_project, *by_project.columns) == [("P1", "no", 1), ("P1", "yes", 1)]
+    assert _rows(by_project, *by_project.columns) == [("P1", "no", 1, 1), ("P1", "yes", 1, 1)]
     # male melanoma responders at baseline: a (10) and d (null)
     assert frequency_jobs.avg_b_cell(spark, study).first()["avg_b_cell"] == 10.0
 

@@ -4,13 +4,14 @@ landed, the result equals the batch result however the files were cut."""
 from __future__ import annotations
 
 import os
+import pathlib
 
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
 from cytocohort.operators import deliveries as D
 from cytocohort.plans import reference_sql
-from cytocohort.sources.warehouse import Warehouse
+from cytocohort.sources.bucket_store import BucketStore
 from cytocohort.streaming import delivery_streams as S
 
 LATE_SQL = """
@@ -95,11 +96,35 @@ def test_stored_tables_equal_one_load_of_all_rows(spark, tiny, scratch):
 def test_replayed_batch_changes_nothing(spark, tiny, scratch):
     rows = spark.read.parquet(os.path.join(tiny, "count_deliveries.parquet"))
     write = S.store_writer(scratch)
-    store = Warehouse(spark, scratch + "/tables")
     write(rows, 0)
+    store = BucketStore(spark, scratch + "/tables")
     before = _rows(store.read("counts"))
     write(rows, 0)
     assert store.current_version() == 1
     write(rows, 1)  # the same deliveries again, in a later batch
     assert store.current_version() == 2
     assert _rows(store.read("counts")) == before
+
+
+def test_batch_of_one_sample_writes_one_bucket_of_each_table(spark, tiny, scratch):
+    rows = D.valid_rows(spark.read.parquet(os.path.join(tiny, "count_deliveries.parquet")))
+    write = S.store_writer(scratch, 16)
+    write(rows, 0)
+    store = BucketStore(spark, scratch + "/tables")
+    one = rows.where("subject IS NOT NULL").orderBy("sample", "delivery_id").limit(1)
+    # made up: a later delivery of that sample, then one for another subject
+    later = one.withColumn("received_at", F.lit("2026-01-01").cast("timestamp")).withColumn("b_cell", F.lit(5).cast("long"))
+    later = later.withColumn("delivery_id", F.col("delivery_id") + 10**8)
+    write(later, 1)
+    written = {(f.parent.parent.name, f.parent.name) for f in pathlib.Path(scratch, "tables", "v00000002").rglob("*.parquet")}
+    assert sorted(table for table, _ in written) == ["counts", "latest_deliveries", "samples", "subject_deliveries", "subjects"]
+    moved = later.withColumn("subject", F.lit("another")).withColumn("delivery_id", F.col("delivery_id") + 10**9)
+    write(moved, 2)
+    whole = D.delivered_tables(rows.unionByName(later).unionByName(moved))
+    for name in ("subjects", "samples", "counts"):
+        assert _rows(store.read(name)) == _rows(whole[name]), name
+    # an earlier version still reads as it was; what only it reads can be listed
+    assert _rows(store.read("counts", version=1)) == _rows(D.delivered_tables(rows)["counts"])
+    gone = store.superseded(3)
+    assert {r.version for r in gone.collect()} == {1, 2} and all(os.path.isdir(r.path) for r in gone.collect())
+    assert store.superseded(1).count() == 0
