@@ -114,12 +114,9 @@ def train_models(samples: DataFrame) -> list[float]:
     half an occurrence to every pair. The secret samples count at most as much
     as the generated strings of one alphabet, however many there are.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.length("value")), lambda i: _pair(F.col("value"), i)
-    )
     counts = (
         samples.where(F.length("value") > 0)
-        .select("secret", F.explode(pairs).alias("pair"))
+        .select("secret", F.explode(_pairs(F.col("value"))).alias("pair"))
         .groupBy("secret", "pair")
         .count()
         .collect()
@@ -139,14 +136,12 @@ def train_models(samples: DataFrame) -> list[float]:
     return ratios
 
 
-def _code(char: Column) -> Column:
-    code = F.ascii(char)
-    return F.when(code < _CODES, code).otherwise(0)
-
-
-def _pair(value: Column, i: Column) -> Column:
-    before = F.when(i > 1, _code(F.substring(value, i - 1, F.lit(1)))).otherwise(0)
-    return before * _CODES + _code(F.substring(value, i, F.lit(1)))
+def _pairs(value: Column) -> Column:
+    """Every character's entry in the models. The value is cut into characters
+    once, so that the time grows with its length alone."""
+    code = F.transform(F.split(value, ""), lambda char: F.when(F.ascii(char) < _CODES, F.ascii(char)).otherwise(0))
+    # the last one has no character after it
+    return F.filter(F.zip_with(F.concat(F.array(F.lit(0)), code), code, lambda before, own: before * _CODES + own), lambda pair: pair.isNotNull())
 
 
 def scan_secrets(
@@ -161,9 +156,7 @@ def scan_secrets(
     table = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
 
     def looks_random(value: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(value))
-        ratio = F.aggregate(places, F.lit(0.0), lambda sum_, i: sum_ + F.get(table, _pair(value, i)))
-        return ratio > odds_against
+        return F.aggregate(_pairs(value), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair)) > odds_against
 
     text = F.col("text")
     known = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("text")).select(
