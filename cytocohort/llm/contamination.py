@@ -14,7 +14,7 @@ shingles, is sent to the tasks; only document shingles that hit it are kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +33,36 @@ BITMAP_CELLS = 1 << 25
 _PAGE = 32768  # bits in one value of bitmap_construct_agg
 
 
-def _shingle_rows(batches, names, keep=None) -> Iterator[pa.RecordBatch]:
-    """id and distinct shingle hashes of each row; with ``keep``, of the rows that hold such."""
+def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """id, shingles, words of each item; an item of fewer words than a shingle
+    is one shingle of all its words."""
     for batch in batches:
         for first, end, words, row_words, _, _ in word_slices(batch.column(1), fold_case=True):
-            hashes = sequence_hashes(words, SHINGLE_WORDS)
-            wanted = starts_within_rows(row_words, SHINGLE_WORDS)[: len(hashes)]
-            if keep is not None:
-                wanted &= keep(hashes)
-            at = np.flatnonzero(wanted)
-            bounds = np.searchsorted(at, row_words)
-            rows = np.flatnonzero(np.diff(bounds)) if keep is not None else np.arange(end - first)
-            found = [np.unique(hashes[at[bounds[r] : bounds[r + 1]]]).view(np.int64) for r in rows]
+            found, lengths = [], np.minimum(np.diff(row_words), SHINGLE_WORDS)
+            for at, stop, length in zip(row_words[:-1], row_words[1:], lengths, strict=True):
+                found.append(np.unique(sequence_hashes(words[at:stop], int(length))).view(np.int64) if length else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(first + rows)), pa.array(found, pa.list_(pa.int64()))], names=names
+                [batch.column(0).slice(first, end - first), pa.array(found, pa.list_(pa.int64())), pa.array(lengths, pa.int32())],
+                names=["id", "shingles", "words"],
+            )
+
+
+def _held_rows(batches: Iterator[pa.RecordBatch], held: Callable[[np.ndarray], np.ndarray], lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    """id and distinct shingles of these lengths, of the documents that hold such of items."""
+    for batch in batches:
+        for first, end, words, row_words, _, _ in word_slices(batch.column(1), fold_case=True):
+            rows, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for length in lengths:
+                hashes = sequence_hashes(words, length)
+                at = np.flatnonzero(starts_within_rows(row_words, length)[: len(hashes)] & held(hashes))
+                rows.append(np.searchsorted(row_words, at, side="right") - 1)
+                shingles.append(hashes[at])
+            pairs = np.unique(np.stack([np.concatenate(rows).astype(np.uint64), np.concatenate(shingles)], axis=1), axis=0)
+            docs, starts = np.unique(pairs[:, 0], return_index=True)
+            found = np.split(pairs[:, 1].view(np.int64), starts[1:])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(first + docs.astype(np.int64))), pa.array(found[: len(docs)], pa.list_(pa.int64()))],
+                names=["id", "shingles"],
             )
 
 
@@ -71,21 +87,22 @@ def find_contamination(
 ) -> DataFrame:
     """id, item_id, shared, n_shingles, containment of every item found in a document.
 
-    Words are compared without regard to the case of A-Z. Items of fewer than
-    five words have no shingle and are never found; neither are null texts or
-    rows without an id. Repeated rows and items are reported once.
+    Words are compared without regard to the case of A-Z. An item of fewer than
+    five words is found where a document holds all of them in a row. Texts
+    without words, null texts and rows without an id are never found. Repeated
+    rows and items are reported once.
     """
-    names = ["id", "shingles"]
     item_type = items.schema[item_column].dataType.simpleString()
     sets = (
         items.where(F.col(item_column).isNotNull())
         .select(item_column, F.col("text").cast("string"))
-        .mapInArrow(lambda b: _shingle_rows(b, names), f"id {item_type}, shingles array<long>")
+        .mapInArrow(_item_rows, f"id {item_type}, shingles array<long>, words int")
         .where(F.size("shingles") > 0)
-        .select(F.col("id").alias("item"), "shingles", F.size("shingles").alias("n_shingles"))
+        .select(F.col("id").alias("item"), "shingles", F.size("shingles").alias("n_shingles"), "words")
         .dropDuplicates(["item"])
     )
     sets = staged(sets)
+    lengths = sorted(row.words for row in sets.select("words").distinct().collect())
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(sets.select(F.explode("shingles").alias("shingle"))))
 
     def hits(hashes: np.ndarray) -> np.ndarray:
@@ -96,7 +113,7 @@ def find_contamination(
     found = staged(
         docs.where(F.col(id_column).isNotNull())
         .select(id_column, F.col(text_column).cast("string"))
-        .mapInArrow(lambda b: _shingle_rows(b, names, hits), f"id {doc_type}, shingles array<long>")
+        .mapInArrow(lambda b: _held_rows(b, hits, lengths), f"id {doc_type}, shingles array<long>")
     )
     # partitions by size, in powers of two; a hash below the cut-off is minwise,
     # and so is an item's smallest hash, which stands first

@@ -61,12 +61,13 @@ def write_captures(captures: DataFrame, folder: str, least_revisit_bytes: int =
 
     ``captures`` has capture_id (distinct, not null), target_uri, fetched_at
     (timestamp), request and response (HTTP header lines, each with its line
-    end), payload (binary) and metadata (``name: value`` lines). A null payload
-    is empty. Of captures with equal payloads of at least
+    end), payload (binary) and metadata (``name: value`` lines). Where one of the
+    last four is null, it is empty. Of captures with equal payloads of at least
     ``least_revisit_bytes``, the one with the smallest capture_id keeps it.
     """
-    payload = F.coalesce("payload", F.lit(b""))
-    rows = captures.withColumns({"payload": payload, "digest": payload_digest(payload)})
+    lines = [F.coalesce(name, F.lit("")).alias(name) for name in ("request", "response", "metadata")]
+    rows = captures.select("capture_id", "target_uri", "fetched_at", *lines, F.coalesce("payload", F.lit(b"")).alias("payload"))
+    rows = rows.withColumn("digest", payload_digest(F.col("payload")))
     firsts = (
         rows.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest").agg(F.min("capture_id").alias("first_id"))
     )
@@ -106,6 +107,10 @@ def write_captures(captures: DataFrame, folder: str, least_revisit_bytes: int =
     records.write.mode("errorifexists").option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
 
 
+#: The type of records whose length is not stated.
+DAMAGED = "damaged"
+
+
 class _RecordReader:
     """Cuts the bytes of one archive into records by their stated lengths."""
 
@@ -131,7 +136,12 @@ class _RecordReader:
             for line in lines[1:]:
                 name, _, value = line.partition(":")
                 head.setdefault(name.strip().lower(), []).append(value.strip())
-            end = head_end + 4 + int(head["content-length"][0])
+            length = head.get("content-length", [""])[0]
+            if length.isascii() and length.isdigit():
+                end = head_end + 4 + int(length)
+            else:
+                # without its length, a record goes on to where the next one seems to start
+                end, head["warc-type"] = len(held), [DAMAGED]
             if end > len(held):
                 self.needed = end - at
                 break
@@ -145,7 +155,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the compressed archives in a folder (``RECORD_SCHEMA``).
 
     For HTTP records ``headers`` and ``payload`` are the two parts of the block;
-    other records have null headers.
+    other records have null headers. A record that does not state its length has
+    the type ``damaged``.
     """
     start = f"{RECORD_END}WARC/"
 

@@ -81,12 +81,13 @@ def similar_groups(docs: dict, length: int = 5, percent: int = 75) -> dict:
 
 
 def contained(docs: dict, items: dict) -> set:
-    """(id, item) where at least 75 % of the item's five-word shingles occur."""
-    sets = {i: shingles(t) for i, t in docs.items()}
+    """(id, item) where at least 75 % of the item's five-word shingles occur, or
+    all words of a shorter item in a row."""
     found = set()
     for j, text in items.items():
-        own = shingles(text) if len(words_of(text)) >= 5 else set()
-        found |= {(i, j) for i, s in sets.items() if own and len(own & s) >= 0.75 * len(own)}
+        length = min(len(words_of(text)), 5)
+        own = shingles(text, length) if length else set()
+        found |= {(i, j) for i, t in docs.items() if own and len(own & (shingles(t, length) if len(words_of(t)) >= length else set())) >= 0.75 * len(own)}
     return found
 
 
