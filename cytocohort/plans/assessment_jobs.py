@@ -38,8 +38,6 @@ def response_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Stored subjects whose stored response differs from their latest agreed
     assessment (a stored null differs from any assessed value): subject,
     stored_response, assessed_response, assessed_at."""
-    from pyspark.sql import functions as F
-
     latest = A.latest_response(read_assessments(spark, folder)).filter(F.col("response").isNotNull())
     subjects = read_store(spark, folder).subjects.select("subject", F.col("response").alias("stored_response"))
     return (
