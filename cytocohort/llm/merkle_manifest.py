@@ -124,6 +124,8 @@ def checked_rows(rows: DataFrame) -> DataFrame:
         .union(linked(nodes.where(F.col("n") <= _WIDTH).join(places, "tree"), F.lit(_TOP), F.lit(0), F.col("place"), peak))
         .union(linked(top_nodes.where(F.col("n") <= _WIDTH), F.lit(None).cast("string"), F.lit(0), F.lit(None).cast("long"), peak))
         .toDF("tree", "stage", "block", "levels", "up_tree", "up_stage", "up_at", "peak")
+        # every step reads them, so they are brought into few files
+        .repartition("tree", "stage", "block")
     )
     steps = rows.sparkSession.sql(_ASCENT, claims=leaves, nodes=staged(links), width=_WIDTH)
     at_top, at_end = F.col("tree") == _TOP, F.col("tree").isNull()
