@@ -17,6 +17,7 @@ the counts of its two parts, at the cut that speaks most against it.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,14 +122,11 @@ def _automata(words: _Words, levels: np.ndarray, ranges: int, least_count: int)
             used, own = np.unique(found[part], return_inverse=True)
             own = own.reshape(len(part), -1) + (1 if used[0] else 0)
             used = used[used > 0]
-            texts = [
-                words.languages[u - 1].encode()
-                if u <= len(words.languages)
-                else words.data[words.starts[w] : words.ends[w]].tobytes()
-                for u, w in ((u, first[u - 1 - len(words.languages)]) for u in used.tolist())
-            ]
+            languages = [words.languages[u - 1] for u in used[used <= len(words.languages)].tolist()]
+            at = first[used[len(languages) :] - 1 - len(words.languages)]
+            texts = b"\n".join([words.data[a:b].tobytes() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
             out_range.append(int(place[part[0]]))
-            out.append(pickle.dumps((hashes[used], texts, built(own, counts[part]))))
+            out.append(zlib.compress(pickle.dumps((languages, texts, built(own, counts[part]))), 1))
     return pa.RecordBatch.from_arrays([pa.array(out_range, pa.int64()), pa.array(out, pa.binary())], names=["range", "counted"])
 
 
@@ -138,22 +136,21 @@ _COUNTS = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("
 def _united(automata: pa.Table, least_count: int) -> dict | None:
     """lang, words, f of the frequent sequences of a range."""
     length = automata.column("range")[0].as_py() % 3 + 1
-    parts = [pickle.loads(x) for x in automata.column("counted").to_pylist()]
-    names = np.concatenate([p[0] for p in parts])
-    texts = [t for p in parts for t in p[1]]
-    names, first, label = np.unique(names, return_index=True, return_inverse=True)
-    ends = np.cumsum([len(p[0]) for p in parts])
+    label: dict[bytes | str, int] = {}  # a language is text, a word is bytes
     spelled: dict[int, list] = {}
-    for (own, _, automaton), end in zip(parts, ends, strict=True):
+    for packed in automata.column("counted").to_pylist():
+        languages, words, automaton = pickle.loads(zlib.decompress(packed))
+        own = np.array([label.setdefault(t, len(label)) for t in [*languages, *(words.split(b"\n") if words else [])]])
         for rows, counts in paths(automaton):
             if rows.shape[1] >= length and len(rows):
-                spelled.setdefault(rows.shape[1], []).append((label[end - len(own) + rows - 1], counts))
+                spelled.setdefault(rows.shape[1], []).append((own[rows - 1], counts))
+    texts = [t if isinstance(t, str) else t.decode("utf-8", "replace") for t in label]
     out: dict[str, list] = {"lang": [], "words": [], "f": []}
     for found in spelled.values():
         rows, counts = summed(np.concatenate([r for r, _ in found]), np.concatenate([c for _, c in found]))
         often = (counts >= least_count) | (length == 1)
         for row, count in zip(rows[often].tolist(), counts[often].tolist(), strict=True):
-            lang, *spoken = [texts[first[i]].decode("utf-8", "replace") for i in row]
+            lang, *spoken = [texts[i] for i in row]
             out["lang"].append(lang)
             out["words"].append(spoken)
             out["f"].append(count)
