@@ -109,3 +109,26 @@ def batch_effect_report(spark: SparkSession, folder: str) -> DataFrame:
         "batch_file", "population", "n", "file_median", "usual_median", "spread",
         F.when(F.col("spread") > 0, F.col("off") / (1.4826 * F.col("spread"))).alias("deviation"),
     )
+
+
+def copied_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples whose counts repeat another sample's in all populations but at most one.
+
+    A count of zero or null repeats nothing. Stored counts and every delivery are
+    compared, valid or not. ``like_sample`` is the smallest id among the samples alike.
+    """
+    stored = read_store(spark, folder).counts.groupBy("sample").pivot("population", list(POPULATIONS)).agg(F.max("count"))
+    delivered = read_deliveries(spark, folder).where(F.col("sample").isNotNull())
+    measured = stored.select("sample", *POPULATIONS).union(delivered.select("sample", *POPULATIONS))
+    # alike measurements agree on all counts once the same population is blanked
+    blanked = [F.array(*[F.lit(0).cast("long") if q == p else F.col(q) for q in POPULATIONS]) for p in POPULATIONS]
+    others = [" AND ".join(f"{q} > 0" for q in POPULATIONS if q != p) for p in POPULATIONS]
+    patterns = F.array_compact(F.array(*[F.when(F.expr(rest), counts) for rest, counts in zip(others, blanked, strict=True)]))
+    rows = measured.select("sample", F.explode(patterns).alias("pattern"))
+    shared = rows.groupBy("pattern").agg(F.min("sample").alias("first"), F.max("sample").alias("last")).where("first < last")
+    # every other sample is like a pattern's first one, which is like the next
+    others = rows.join(shared.select("pattern", "first"), "pattern").where("sample > first")
+    pairs = others.groupBy("first").agg(F.min("sample").alias("like_sample")).withColumnRenamed("first", "sample").unionByName(
+        others.select("sample", F.col("first").alias("like_sample"))
+    )
+    return pairs.groupBy("sample").agg(F.min("like_sample").alias("like_sample"))

@@ -8,6 +8,7 @@
 * ``merge_deliveries`` / ``warehouse_as_of``: upsert the latest valid
   deliveries (optionally only those received before an instant) into the
   stored tables.
+* ``recall_site_deliveries``: the stored tables without the files of one site.
 * ``incremental_frequencies``: percentages of the samples touched by the
   latest deliveries, replacing only their rows in the stored frequency table.
 
@@ -26,6 +27,7 @@ from ..config import POPULATIONS, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES, WIDE_CO
 from ..functions.rounding import share_percent
 from ..operators import deliveries as D
 from ..operators.frequencies import stored_summary
+from ..operators.sites import last_sending_sites, without_sites
 from ..session import job_folder
 from ..sources.tables import read_deliveries, read_store, table_path
 from ..sources.warehouse import Warehouse
@@ -154,6 +156,32 @@ def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return D.store_counts_view(written)
 
 
+def recall_site_deliveries(spark: SparkSession, folder: str, site: str | None = None) -> DataFrame:
+    """Withdraw every file of one site and write the tables as they stand without it.
+
+    ``site`` defaults to the one whose file arrived last. Samples and subjects get
+    back what the other deliveries or the stored tables say of them; those known
+    from the site alone go. Returns the counts of the samples that the site had
+    decided, before and after; ``kept`` is false for samples that are gone.
+    """
+    deliveries = read_deliveries(spark, folder)
+    sites = last_sending_sites(deliveries) if site is None else spark.createDataFrame([(site,)], "site string")
+    wh = _warehouse(spark, "recall_site_deliveries", folder)
+    version = wh.next_version()
+    kept, recalled = without_sites(deliveries, sites)
+    winners = wh.write(version, "latest_deliveries", kept)
+    after = D.merge_into(_stored_tables(spark, folder), D.tables_from_winners(winners))
+    written = {name: wh.write(version, name, after[name]) for name in ("subjects", "samples", "counts")}
+    written["projects"] = wh.write(version, "projects", written["subjects"].select("project").distinct())
+    wh.commit(version, [*written, "latest_deliveries"])
+    lost = D.unpivot_wide(recalled.select("sample", *POPULATIONS), ["sample"]).withColumnRenamed("count", "count_before")
+    return (
+        lost.join(written["samples"].select("sample", F.lit(True).alias("there")), "sample", "left")
+        .join(written["counts"].withColumnRenamed("count", "count_after"), ["sample", "population"], "left")
+        .select("sample", "population", F.coalesce("there", F.lit(False)).alias("kept"), "count_before", "count_after")
+    )
+
+
 def warehouse_as_of(spark: SparkSession, folder: str, instant: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
     """The stored counts as they stood at ``instant``: only deliveries
     received strictly before it are merged. A naive ``instant`` is UTC."""

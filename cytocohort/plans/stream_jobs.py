@@ -15,6 +15,7 @@ from ..session import job_folder
 from ..sources.tables import table_path
 from ..sources.warehouse import Warehouse
 from ..streaming import delivery_streams as S
+from ..streaming import site_streams
 
 
 def _state(spark: SparkSession, job: str, landing: str) -> str:
@@ -63,3 +64,15 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Running rows, late rows and largest lag per project and arrival month."""
     landing = table_path(folder, "count_deliveries")
     return S.late_rows(spark, landing, _state(spark, "stream_late_rows", landing))
+
+
+def stream_silent_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of over 30 days of sites that had been sending files."""
+    landing = table_path(folder, "count_deliveries")
+    return site_streams.silent_sites(spark, landing, _state(spark, "stream_silent_sites", landing))
+
+
+def subjects_shared_between_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated subjects of each pair of sites, together and shared, to spot transfers and double enrolment."""
+    landing = table_path(folder, "count_deliveries")
+    return site_streams.shared_subjects(spark, landing, _state(spark, "subjects_shared_between_sites", landing))

@@ -53,7 +53,8 @@ def landing_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = B
     return landed_rows(spark, landing, bytes_per_trigger).dropDuplicates(["delivery_id"])
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str) -> None:
+def run_batches(stream: DataFrame, sink, checkpoint: str, mode: str) -> None:
+    """Feed every landed row not processed yet to a ``foreachBatch`` function."""
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -72,7 +73,7 @@ def _counter(
     """Run a keyed streaming aggregation and return its current totals."""
     grouped = stream.groupBy(*keys).agg(*aggs)
     path = f"{state_dir}/{name}"
-    _run(grouped, log_sink.batch_writer(f"{path}/log"), f"{path}/checkpoint", "update")
+    run_batches(grouped, log_sink.batch_writer(f"{path}/log"), f"{path}/checkpoint", "update")
     key_names, values = grouped.columns[: len(keys)], grouped.columns[len(keys):]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in grouped.schema.fields)
     state = log_sink.compacted(
@@ -212,7 +213,7 @@ def ingest_stream(
     path = f"{state_dir}/store"
     landed = landed_files(spark, landing_dir).agg(F.sum("length")).first()[0] or 0
     buckets = min(max(landed // BUCKET_BYTES, LEAST_BUCKETS), MOST_BUCKETS)
-    _run(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path, buckets), f"{path}/checkpoint", "append")
+    run_batches(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path, buckets), f"{path}/checkpoint", "append")
     store = BucketStore(spark, f"{path}/tables")
     if store.current_version() is None:  # nothing has landed yet
         return D.delivered_tables(spark.createDataFrame([], DELIVERY_SCHEMA))
