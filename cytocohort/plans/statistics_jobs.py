@@ -20,6 +20,7 @@ from ..operators import cohorts as C
 from ..operators import frequencies as FQ
 from ..operators.quantiles import exact_quantiles
 from ..operators.ranktest import compare_groups
+from ..operators.relabelling import relabelled_tests
 from ..operators.shift import pairwise_shift
 from ..sources.tables import read_store
 
@@ -432,3 +433,20 @@ def responder_difference_size(spark: SparkSession, folder: str, cfg: StudyConfig
     found = pairwise_shift(levels, "population")
     scaled = [(F.col(name) / 200).alias(name) for name in ("shift", "ci_low", "ci_high")]
     return found.select("population", F.col("n_a").alias("n_yes"), F.col("n_b").alias("n_no"), *scaled)
+
+
+def corrected_p_values(
+    spark: SparkSession, folder: str, relabellings: int = 20000, seed: int = 0, cfg: StudyConfig = DEFAULT_STUDY
+) -> DataFrame:
+    """Responder comparison of subjects' mean percentages, corrected for testing several populations.
+
+    Whole subjects are relabelled for all populations at once. The corrected p-value
+    is the share of relabellings whose largest statistic reaches the observed one.
+    """
+    cohort = _cohort(spark, folder, cfg).where(F.col("response").isin(cfg.first_group, cfg.second_group))
+    hundredths = F.round(F.col("percentage") * 100).cast("bigint")
+    means = cohort.groupBy("population", "subject", (F.col("response") == cfg.first_group).alias("responder")).agg(
+        (F.try_divide(F.sum(hundredths), F.count("percentage")) / 100).alias("value")
+    )
+    tests = relabelled_tests(means, "subject", "population", "value", "responder", cfg.populations, relabellings, seed)
+    return tests.withColumnsRenamed({"measure": "population", "n1": "n_yes", "n2": "n_no"})
