@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import assessment_jobs, audit_jobs, csv_jobs, export_jobs, frequency_jobs, ingest_jobs
+from .plans import assessment_jobs, audit_jobs, csv_jobs, export_jobs, frequency_jobs, ingest_jobs, interim_jobs
 from .plans import landing_jobs, odds_jobs, prediction_jobs, refresh_jobs, response_jobs, statistics_jobs, store_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -15,6 +15,7 @@ _MODULES = (
     frequency_jobs, statistics_jobs, landing_jobs, ingest_jobs, csv_jobs,
     assessment_jobs, export_jobs, store_jobs,
     audit_jobs, refresh_jobs, response_jobs, odds_jobs, prediction_jobs,
+    interim_jobs,
 )
 _NOT_JOBS = {"reference_sql", "reference_sql_names", "report_datasets", "strict_load", "strict_check_counts",
              "comparison_table", "touched_frequencies"}
