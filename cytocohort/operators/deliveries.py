@@ -61,14 +61,17 @@ def arrival_order() -> Column:
     return F.struct(F.col("received_at"), F.col("delivery_id"))
 
 
-def latest_per(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def latest_per(df: DataFrame, key: str, columns: Sequence[str], dealt_by: Sequence[str] = ()) -> DataFrame:
     """The latest row (by :func:`arrival_order`) of each non-null ``key``.
 
     ``row_number() = 1`` over the key lets Spark plan a partial group limit
     before the shuffle: each task keeps only its latest row per key, so a key
     with many rows costs no more than one row per task in the exchange.
+    ``dealt_by`` names columns that follow from the key and by which the rows lie
+    in partitions already; they are kept and spare the exchange.
     """
-    newest_first = Window.partitionBy(key).orderBy(F.col("received_at").desc(), F.col("delivery_id").desc())
+    columns = [*columns, *dealt_by]
+    newest_first = Window.partitionBy(*dealt_by, key).orderBy(F.col("received_at").desc(), F.col("delivery_id").desc())
     return (
         df.filter(F.col(key).isNotNull())
         .select(*columns, F.row_number().over(newest_first).alias("_rank"))
@@ -82,11 +85,13 @@ def valid_rows(deliveries: DataFrame, populations: Sequence[str] = POPULATIONS)
     return deliveries.filter(~is_invalid(populations))
 
 
-def winning_samples(valid: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+def winning_samples(
+    valid: DataFrame, populations: Sequence[str] = POPULATIONS, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """The winning delivery of each sample among valid rows."""
     cols = ["delivery_id", "received_at", "sample", "subject", "sample_type",
             "time_from_treatment_start", *SUBJECT_ATTRIBUTES, *populations]
-    return latest_per(valid, "sample", list(dict.fromkeys(cols)))
+    return latest_per(valid, "sample", list(dict.fromkeys(cols)), dealt_by)
 
 
 def subject_versions(winners: DataFrame) -> DataFrame:

@@ -72,10 +72,23 @@ class BucketStore:
         paths = [f"{self._folder(e['version'], table)}/bucket={e['bucket']}" for e in wanted]
         return self.spark.read.schema(entries[0]["columns"]).parquet(*paths)
 
+    def dealt(self, df: DataFrame, key: str) -> DataFrame:
+        """The rows with their ``bucket``, those of a bucket in one partition.
+
+        There are as many partitions as buckets, so what a task holds depends on
+        the size of a bucket and not on that of the table.
+        """
+        return df.withColumn("bucket", self.bucket(key)).repartition(self.buckets, "bucket")
+
     def write(self, version: int, table: str, df: DataFrame, key: str) -> DataFrame:
-        """Write all rows of the buckets that a version changes; returns them read back."""
+        """Write all rows of the buckets that a version changes; returns them read back.
+
+        Rows that come from :meth:`dealt` with their ``bucket`` are not dealt again.
+        """
         path = f"{self._folder(version, table)}"
-        df.withColumn("bucket", self.bucket(key)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        rows = df if "bucket" in df.columns else self.dealt(df, key)
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        df = df.drop("bucket")
         return self.spark.read.schema(f"{_ddl(df)}, bucket int").parquet(path).select(*df.columns)
 
     def commit(self, version: int, tables: dict[str, tuple[DataFrame, list[int]]]) -> None:

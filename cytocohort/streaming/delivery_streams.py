@@ -17,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DELIVERY_SCHEMA, POPULATIONS, SUBJECT_ATTRIBUTES
+from ..config import DELIVERY_SCHEMA, POPULATIONS, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
 from ..functions.calendar import MICROS_PER_DAY, micros_between, utc_date, utc_hour, utc_month, whole_days
 from ..operators import deliveries as D
-from ..session import staged
 from ..sources.bucket_store import BucketStore
 from . import log_sink
 
@@ -176,24 +175,30 @@ def store_writer(path: str, buckets: int = LEAST_BUCKETS):
         if stored is not None and stored >= version:
             return
         log_sink.batch_writer(f"{path}/quarantine/log", D.quarantine)(batch, batch_id)
-        delivered = staged(D.winning_samples(D.valid_rows(batch)))
-        changed = store.touched(delivered, "sample")
-        before = delivered.limit(0) if stored is None else store.read("latest_deliveries", changed)
-        winners = store.write(version, "latest_deliveries", D.winning_samples(before.unionByName(delivered)), "sample")
-        tables = D.tables_from_winners(winners)
-        written = {"latest_deliveries": (winners, changed)}
-        for name in ("samples", "counts"):
-            written[name] = (store.write(version, name, tables[name], "sample"), changed)
+        valid = D.valid_rows(batch)
+        changed = store.touched(valid.where("sample IS NOT NULL"), "sample")
+        before = None if stored is None else store.read("latest_deliveries", changed)
+        rivals = valid if before is None else before.unionByName(valid.select(*before.columns))
+        winners = D.winning_samples(store.dealt(rivals, "sample"), dealt_by=["bucket"])
+        winners = store.write(version, "latest_deliveries", winners, "sample")
+        # counts are dealt while they are still one row per sample
+        counts = D.unpivot_wide(store.dealt(winners.select("sample", *POPULATIONS), "sample"), ["bucket", "sample"])
+        written = {
+            "latest_deliveries": (winners, changed),
+            "samples": (store.write(version, "samples", winners.select("sample", *SAMPLE_ATTRIBUTES), "sample"), changed),
+            "counts": (store.write(version, "counts", counts, "sample"), changed),
+        }
 
         # subjects follow from the winning deliveries of all their samples
-        new = winners.join(before.select("sample", "delivery_id"), ["sample", "delivery_id"], "left_anti")
-        old = before.join(winners.select("sample", "delivery_id"), ["sample", "delivery_id"], "left_anti")
-        owners = store.touched(new.select("subject").union(old.select("subject")), "subject")
         columns = ["subject", "sample", *SUBJECT_ATTRIBUTES, "received_at", "delivery_id"]
-        owned = new.select(*columns)
-        if stored is not None:
+        if before is None:
+            owners, owned = store.touched(winners, "subject"), winners.select(*columns)
+        else:
+            new = winners.join(before.select("sample", "delivery_id"), ["sample", "delivery_id"], "left_anti")
+            old = before.join(winners.select("sample", "delivery_id"), ["sample", "delivery_id"], "left_anti")
+            owners = store.touched(new.select("subject").union(old.select("subject")), "subject")
             kept = store.read("subject_deliveries", owners).join(old.select("subject", "sample"), ["subject", "sample"], "left_anti")
-            owned = kept.select(*columns).unionByName(owned)
+            owned = kept.select(*columns).unionByName(new.select(*columns))
         owned = store.write(version, "subject_deliveries", owned, "subject")
         subjects = store.write(version, "subjects", D.subject_versions(owned), "subject")
         written |= {"subject_deliveries": (owned, owners), "subjects": (subjects, owners)}

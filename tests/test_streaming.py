@@ -128,3 +128,12 @@ def test_batch_of_one_sample_writes_one_bucket_of_each_table(spark, tiny, scratc
     gone = store.superseded(3)
     assert {r.version for r in gone.collect()} == {1, 2} and all(os.path.isdir(r.path) for r in gone.collect())
     assert store.superseded(1).count() == 0
+
+
+def test_deliveries_move_once_to_become_stored_winners(spark, tiny, scratch, capsys):
+    rows = D.valid_rows(spark.read.parquet(os.path.join(tiny, "count_deliveries.parquet")))
+    store = BucketStore(spark, scratch + "/tables", 8)
+    winners = D.winning_samples(store.dealt(rows, "sample"), dealt_by=["bucket"])
+    winners.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert _rows(winners.drop("bucket")) == _rows(D.winning_samples(rows))
