@@ -154,10 +154,16 @@ def late_rows(
 
 
 #: Landed bytes for each bucket of a new store, and the fewest and most buckets.
-BUCKET_BYTES = 1 << 30
+#: A task sorts the counts of a whole bucket, which take some 20 times its landed bytes.
+BUCKET_BYTES = 8 << 20
 LEAST_BUCKETS, MOST_BUCKETS = 8, 4096
 
 
+def bucket_count(landed_bytes: int) -> int:
+    """The buckets of a new store for so many landed bytes."""
+    return min(max(landed_bytes // BUCKET_BYTES, LEAST_BUCKETS), MOST_BUCKETS)
+
+
 def store_writer(path: str, buckets: int = LEAST_BUCKETS):
     """A ``foreachBatch`` function that merges each batch into the stored tables.
 
@@ -217,8 +223,7 @@ def ingest_stream(
     """
     path = f"{state_dir}/store"
     landed = landed_files(spark, landing_dir).agg(F.sum("length")).first()[0] or 0
-    buckets = min(max(landed // BUCKET_BYTES, LEAST_BUCKETS), MOST_BUCKETS)
-    run_batches(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path, buckets), f"{path}/checkpoint", "append")
+    run_batches(landed_rows(spark, landing_dir, bytes_per_trigger), store_writer(path, bucket_count(landed)), f"{path}/checkpoint", "append")
     store = BucketStore(spark, f"{path}/tables")
     if store.current_version() is None:  # nothing has landed yet
         return D.delivered_tables(spark.createDataFrame([], DELIVERY_SCHEMA))

@@ -137,3 +137,8 @@ def test_deliveries_move_once_to_become_stored_winners(spark, tiny, scratch, cap
     winners.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert _rows(winners.drop("bucket")) == _rows(D.winning_samples(rows))
+
+
+def test_buckets_of_a_new_store_stay_small():
+    for gigabytes in (1, 6, 30):
+        assert (gigabytes << 30) / S.bucket_count(gigabytes << 30) <= 16 << 20
