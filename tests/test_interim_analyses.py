@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 from study_rows import table
 
-from cytocohort.config import POPULATIONS
+from cytocohort.config import DEFAULT_STUDY, POPULATIONS
 from cytocohort.operators.ranktest import compare_groups
-from cytocohort.plans.interim_jobs import interim_analyses
+from cytocohort.plans.interim_jobs import cohort_months, interim_analyses, sample_versions
+from cytocohort.sources.tables import read_deliveries, read_store
 
 
 def _valid(r: dict) -> bool:
@@ -51,3 +52,11 @@ def test_each_month_equals_a_plain_merge(spark, which, request):
         n1, n2, u, p = expected.get(key, (0, 0, None, None))
         assert own[:3] == (n1, n2, u) and own[3] == (None if p is None else pytest.approx(p))
     assert len({own[:2] for own in found.values()}) > 2
+
+
+def test_rows_repeated_for_their_months_are_not_sent_between_tasks(spark, tiny, capsys):
+    store = read_store(spark, tiny)
+    versions = sample_versions(store, read_deliveries(spark, tiny), 24_288, 24_311)
+    cohort_months(versions, store.subjects, DEFAULT_STUDY).explain()
+    after, repeated, _ = capsys.readouterr().out.partition("Generate explode")
+    assert repeated and "Exchange" not in after
