@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..config import POPULATIONS
 from ..functions.rounding import share_percent
 from ..sources.tables import Store
+from .deliveries import row_total, unpivot_wide
 
 FREQUENCY_COLUMNS = (
     "sample", "subject", "condition", "treatment", "response", "sample_type",
@@ -89,6 +90,13 @@ def stored_summary(store: Store) -> DataFrame:
     return with_sample_totals(joined).select(*SUMMARY_COLUMNS)
 
 
+def wide_summary(rows: DataFrame, *extra: str) -> DataFrame:
+    """Summary rows of wide rows, one per sample; totals stay within a row, so nothing is shuffled."""
+    totals = rows.select("sample", *extra, *POPULATIONS, row_total().alias("total_count"))
+    long = unpivot_wide(totals, ["sample", *extra, "total_count"])
+    return long.withColumn("percentage", share_percent(F.col("count"), F.col("total_count"))).select(*SUMMARY_COLUMNS, *extra)
+
+
 def wide_rows(store: Store, populations=POPULATIONS) -> DataFrame:
     """The wide layout of normalised tables: one row per sample whose subject
     is stored, with the five counts as columns (null when missing).

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import DEFAULT_STUDY, StudyConfig
+from ..config import DEFAULT_STUDY, POPULATIONS, StudyConfig
 from ..operators import assessments as A
 from ..operators import cohorts as C
 from ..operators import deliveries as D
@@ -51,8 +51,14 @@ def study_refresh(spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT_S
     warehouse.commit(version, [*tables, "latest_deliveries"])
 
     reports = f"{path}/reports"
-    write_csv(FQ.stored_summary(store), f"{reports}/summary_table")
-    comparison = grouped_comparison(C.cohort_frequencies(store, cfg), ["population"], cfg, True)
+    # a delivered sample has its counts in one row; only those of the other samples must be brought together
+    others = Store(store.subjects, stored.samples.join(winners.select("sample"), "sample", "left_anti"), stored.counts)
+    write_csv(FQ.stored_summary(others).unionByName(FQ.wide_summary(winners)), f"{reports}/summary_table")
+    observed = ["population", "response", "percentage"]
+    members = store.subjects.where(C.cohort_subject_filter(cfg)).select("subject", "response")
+    delivered = winners.where(C.cohort_sample_filter(cfg)).select("sample", "subject", *POPULATIONS).join(members, "subject")
+    shares = C.cohort_frequencies(others, cfg).select(*observed).unionByName(FQ.wide_summary(delivered, "response").select(*observed))
+    comparison = grouped_comparison(shares, ["population"], cfg, True)
     write_csv(comparison.orderBy("population"), f"{reports}/comparison", single_file=True)
     baseline = C.baseline_samples(store, cfg)
     write_csv(C.samples_per_project(baseline).orderBy("project"), f"{reports}/baseline_samples_per_project", single_file=True)

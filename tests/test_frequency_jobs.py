@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_matches_sql
 from study_rows import observations
 
+from cytocohort.operators import frequencies
 from cytocohort.plans import frequency_jobs as J
 from cytocohort.plans import reference_sql
 
@@ -41,3 +42,14 @@ def test_summary_equals_shares_by_lookup(spark, which, request):
     expected = sorted(((o.sample["sample"], o.population), o.count, o.total, o.percentage) for o in observations(folder))
     got = sorted(((r["sample"], r["population"]), r["count"], r["total_count"], r["percentage"]) for r in J.summary_table(spark, folder).collect())
     assert [g[0] for g in got] == [e[0] for e in expected] and {g[0]: g for g in got} == {e[0]: e for e in expected}
+
+
+def test_summary_of_wide_rows_needs_no_shuffle(spark, capsys):
+    schema = "sample string, b_cell long, cd8_t_cell long, cd4_t_cell long, nk_cell long, monocyte long"
+    rows = spark.createDataFrame([("a", 1, 2, None, 0, 5), ("b", None, None, None, None, None), ("c", 0, 0, 0, 0, 0)], schema)
+    summary = frequencies.wide_summary(rows)
+    summary.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    counts = rows.unpivot(["sample"], rows.columns[1:], "population", "count")
+    expected = frequencies.with_sample_totals(counts).select(*frequencies.SUMMARY_COLUMNS)
+    assert sorted(map(str, summary.collect())) == sorted(map(str, expected.collect()))
