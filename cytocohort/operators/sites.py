@@ -27,6 +27,7 @@ def without_sites(deliveries: DataFrame, sites: DataFrame) -> tuple[DataFrame, D
     """The winning delivery of each sample once ``sites`` are recalled, and the
     recalled deliveries that had won until then."""
     valid = valid_rows(deliveries).withColumn("site", sending_site())
+    sites = F.broadcast(sites)  # a few names; else all deliveries would be shuffled by site
     kept = winning_samples(valid.join(sites, "site", "left_anti"))
     recalled = winning_samples(valid.join(sites, "site", "left_semi"))
     rival = kept.select("sample", F.struct("received_at", "delivery_id").alias("rival"))

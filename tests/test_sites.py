@@ -9,10 +9,10 @@ import pytest
 from study_rows import table
 
 from cytocohort.config import POPULATIONS, SUBJECT_ATTRIBUTES
-from cytocohort.operators.sites import active_periods, sending_site
+from cytocohort.operators.sites import active_periods, last_sending_sites, sending_site, without_sites
 from cytocohort.plans import audit_jobs, ingest_jobs, stream_jobs
 from cytocohort.session import job_folder
-from cytocohort.sources.tables import table_path
+from cytocohort.sources.tables import read_deliveries, table_path
 from cytocohort.sources.warehouse import Warehouse
 from cytocohort.streaming import site_streams
 
@@ -185,3 +185,17 @@ def test_site_names_are_whole_folders(spark):
     paths = ["a/site-1/site-2/x", "site-3/x", "xsite-1/x", "a/site-1", None]
     rows = spark.createDataFrame([(p,) for p in paths], "batch_file string")
     assert [r[0] for r in rows.select(sending_site()).collect()] == ["site-1", "site-3", None, None, None]
+
+
+def test_recall_does_not_shuffle_deliveries_by_site(spark, tiny, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        deliveries = read_deliveries(spark, tiny)
+        for rows in without_sites(deliveries, last_sending_sites(deliveries)):
+            rows.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plans = capsys.readouterr().out
+    joins = [line for line in plans.splitlines() if "Join" in line and "[site#" in line]
+    assert len(joins) >= 2 and all("BroadcastHashJoin" in line for line in joins)
